@@ -48,3 +48,14 @@ def period_number(day, origin: str | _dt.date, days: int = 7) -> Column:
 def weekday_name(ts) -> Column:
     """Full English day name ('Monday' .. 'Sunday')."""
     return F.date_format(_col(ts), "EEEE")
+
+
+def instant_of(ts) -> Column:
+    """The zone-free wall-clock time ``ts`` read as a UTC instant (TIMESTAMP),
+    e.g. to put a watermark on it; independent of the session time zone."""
+    return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def wall_clock_of(instant) -> Column:
+    """Inverse of :func:`instant_of`: a UTC instant back to timestamp_ntz."""
+    return F.timestamp_add("SECOND", F.unix_seconds(_col(instant)), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -159,3 +159,17 @@ def run_courier_success_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def run_courier_completion_rate(spark: SparkSession, base: str) -> DataFrame:
     return courier_completion_rate(Feeds(spark, base).deliveries)
+
+
+def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of delivered durations per
+    courier (Greenwald-Khanna sketch; rank error about n / accuracy), with the
+    exact count of durations."""
+    done = delivered(clean_deliveries(deliveries)).where(F.col("duration").isNotNull())
+    q = F.percentile_approx("duration", [0.5, 0.9], accuracy)
+    return done.groupBy("courier_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+        "courier_id", "n", F.col("q")[0].alias("median_duration"), F.col("q")[1].alias("p90_duration"))
+
+
+def run_approx_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx_duration_quantiles(Feeds(spark, base).deliveries)

@@ -30,14 +30,15 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
                         null_if_placeholder("extras").alias("extras"), "order_time")
 
 
-def clean_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Typed pickup time, distance (km), duration (minutes) and cancellation."""
+def clean_deliveries(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed pickup time, distance (km), duration (minutes) and cancellation;
+    ``keep`` names extra input columns to carry along."""
     return deliveries.select(
         "order_id", "courier_id",
         parse_timestamp("pickup_time").alias("pickup_time"),
         parse_quantity("distance", DISTANCE_UNITS).cast("double").alias("distance"),
         parse_quantity("duration", DURATION_UNITS).cast("double").alias("duration"),
-        null_if_placeholder("cancellation").alias("cancellation"))
+        null_if_placeholder("cancellation").alias("cancellation"), *keep)
 
 
 def delivered(deliveries_clean: DataFrame) -> DataFrame:
