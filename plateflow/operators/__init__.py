@@ -3,6 +3,7 @@
 from plateflow.operators.ranking import top_rows, best_per_group, running_rank
 from plateflow.operators.numbering import dense_number, ensure_checkpoint_dir
 from plateflow.operators.quality import flag_rules, count_rule_failures
+from plateflow.operators.sketches import approx_distinct_by
 
 __all__ = ["top_rows", "best_per_group", "running_rank", "dense_number", "ensure_checkpoint_dir",
-           "flag_rules", "count_rule_failures"]
+           "flag_rules", "count_rule_failures", "approx_distinct_by"]

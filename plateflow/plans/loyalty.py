@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators import best_per_group, running_rank
+from plateflow.operators import approx_distinct_by, best_per_group, running_rank
 from plateflow.sources import Feeds, stage_table
 
 RATE = 10
@@ -202,9 +202,10 @@ def member_enrolment_check(members: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per purchase day (HyperLogLog++, ~1% error)."""
-    return (purchases.where(F.col("order_date").isNotNull()).groupBy("order_date")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers")))
+    """Approximate distinct customers per purchase day: HyperLogLog++ (about
+    1% error), recounted exactly on days with few customers."""
+    dated = purchases.where(F.col("order_date").isNotNull())
+    return approx_distinct_by(dated, [F.col("order_date")], "customer_id", "customers", rsd)
 
 
 # Jobs over a folder of feeds.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions import period_number, weekday_name
+from plateflow.operators import approx_distinct_by
 from plateflow.plans.kitchen import clean_deliveries, clean_order_lines, delivered, delivered_lines
 from plateflow.sources import Feeds
 
@@ -88,9 +89,10 @@ def weekly_volume(lines: DataFrame, origin: dt.date = TRADING_ORIGIN, days: int
 
 
 def approx_orders_by_weekday(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders per day name (HyperLogLog++, ~1% error)."""
-    return (lines.groupBy(weekday_name("order_time").alias("day_of_week"))
-            .agg(F.approx_count_distinct("order_id", rsd).alias("orders")).orderBy("day_of_week"))
+    """Approximate distinct orders per day name: HyperLogLog++ (about 1%
+    error), recounted exactly for days with few orders; sorted by the name."""
+    days = approx_distinct_by(lines, [weekday_name("order_time").alias("day_of_week")], "order_id", "orders", rsd)
+    return days.orderBy("day_of_week")
 
 
 def run_units_ordered(spark: SparkSession, base: str) -> DataFrame:
