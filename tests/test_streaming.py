@@ -57,3 +57,9 @@ def test_ratings_validation(spark, odd):
     got = jobs.stream_ratings_validation(spark, odd)
     assert same_bag(got, ratings.valid_ratings(Feeds(spark, odd).ratings))
     assert jobs.stream_ratings_validation(spark, odd).count() == got.count()
+
+
+def test_hourly_units_matches_sql(spark, duck_cache, odd):
+    from plateflow.streaming import jobs_sql
+    from tests.compare import assert_matches_sql
+    assert_matches_sql(jobs.stream_hourly_units(spark, odd), duck_cache(odd), jobs_sql.HOURLY_UNITS_SQL)
