@@ -116,6 +116,16 @@ def courier_completion_rate(deliveries: DataFrame) -> DataFrame:
         _percent(F.count_if(F.col("cancellation").isNull()), F.count(F.lit(1))).alias("completion_percentage"))
 
 
+def courier_hourly_load(deliveries: DataFrame) -> DataFrame:
+    """Delivered orders per courier and hour of day of pickup, for planning
+    shifts around the meal peaks. An unreadable pickup time gives a null hour
+    and a missing courier a null courier, so each courier's rows add up to
+    its deliveries_per_courier figure."""
+    done = delivered(clean_deliveries(deliveries))
+    return (done.groupBy("courier_id", F.hour("pickup_time").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
 def run_signup_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return signup_cohorts(Feeds(spark, base).couriers)
 
@@ -173,3 +183,7 @@ def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> D
 
 def run_approx_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx_duration_quantiles(Feeds(spark, base).deliveries)
+
+
+def run_courier_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    return courier_hourly_load(Feeds(spark, base).deliveries)

@@ -77,3 +77,8 @@ SELECT courier_id,
        CAST(COUNT(*) FILTER (WHERE cancellation IS NULL) * 100 // COUNT(*) AS BIGINT) AS completion_percentage
 FROM ({CLEAN_DELIVERIES_EXACT}) GROUP BY courier_id
 """
+
+COURIER_HOURLY_LOAD_SQL = f"""
+SELECT courier_id, CAST(hour(pickup_time) AS INTEGER) AS hour_of_day, COUNT(*) AS orders
+FROM {DELIVERED} GROUP BY courier_id, hour_of_day
+"""

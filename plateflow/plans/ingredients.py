@@ -10,14 +10,17 @@ recipe or a line's modifier list, never by the data size. Lists are sorted on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions import parse_id_list
+from plateflow.functions import parse_id_list, period_number
 from plateflow.operators import best_per_group
 from plateflow.plans.kitchen import (
     clean_order_lines, delivered_lines, number_order_lines, recipe_items_named,
 )
+from plateflow.plans.volume import TRADING_ORIGIN
 from plateflow.sources import Feeds
 
 NUMBERED_COLUMNS = ["record_id", "order_id", "customer_id", "product_id", "exclusions", "extras", "order_time"]
@@ -143,18 +146,48 @@ def ingredient_usage(lines: DataFrame, recipes: DataFrame, ingredients: DataFram
             .agg(F.sum(score).cast("bigint").alias("total_times")).orderBy(F.desc("total_times")))
 
 
+def _delivered_bag(keyed: DataFrame, carry: list[str], recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Ingredient entries in the bags of cleaned delivered lines, weighted.
+
+    Lines are first counted per (``carry``, product, exclusions, extras): the
+    number of distinct modifier combinations is tiny next to the number of
+    lines, so recipes are exploded once per combination rather than once per
+    line, and the partial count runs on the map side. Returns ``carry``,
+    ``lines`` (the weight) and ``ingredient_name``; the recipe part drops
+    excluded entries and every known extra id adds one entry (a repeated id
+    adds two).
+    """
+    combos = keyed.groupBy(*carry, "product_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("lines"))
+    kept = F.filter("recipe", lambda r: ~F.array_contains(parse_id_list("exclusions"), r["id"]))
+    from_recipe = (combos.join(recipe_lists(recipes, ingredients), "product_id")
+                   .select(*carry, "lines", F.explode(kept).alias("r"))
+                   .select(*carry, "lines", F.col("r.name").alias("ingredient_name")))
+    from_extras = (combos.select(*carry, "lines", F.explode(parse_id_list("extras")).alias("ingredient_id"))
+                   .join(ingredients, "ingredient_id").select(*carry, "lines", "ingredient_name"))
+    return from_recipe.unionByName(from_extras)
+
+
+def _known_delivered_lines(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+    return clean_order_lines(delivered_lines(lines, deliveries)).join(products.select("product_id"), "product_id")
+
+
 def ingredient_usage_delivered(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
                                recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Exact quantity of each ingredient in the bags of delivered lines."""
-    known = clean_order_lines(delivered_lines(lines, deliveries)).join(products.select("product_id"), "product_id")
-    from_recipe = (known.join(recipe_lists(recipes, ingredients), "product_id")
-                   .select(F.explode(F.filter("recipe", lambda r: ~F.array_contains(
-                       parse_id_list("exclusions"), r["id"]))).alias("r"))
-                   .select(F.col("r.name").alias("ingredient_name")))
-    from_extras = (known.select(F.explode(parse_id_list("extras")).alias("ingredient_id"))
-                   .join(ingredients, "ingredient_id").select("ingredient_name"))
-    return (from_recipe.unionByName(from_extras).groupBy("ingredient_name")
-            .agg(F.count(F.lit(1)).alias("total_times")))
+    bag = _delivered_bag(_known_delivered_lines(lines, deliveries, products), [], recipes, ingredients)
+    return bag.groupBy("ingredient_name").agg(F.sum("lines").alias("total_times"))
+
+
+def weekly_ingredient_usage(lines: DataFrame, deliveries: DataFrame, products: DataFrame, recipes: DataFrame,
+                            ingredients: DataFrame, origin: dt.date = TRADING_ORIGIN, days: int = 7) -> DataFrame:
+    """Exact ingredient quantities of delivered lines per seven-day trading
+    period (numbered from ``origin`` like ``weekly_volume``), the figures a
+    purchasing plan starts from. Lines without an order time form a null week."""
+    week = period_number(F.to_date("order_time"), origin, days).alias("week")
+    keyed = _known_delivered_lines(lines, deliveries, products).select(
+        week, "product_id", "exclusions", "extras")
+    bag = _delivered_bag(keyed, ["week"], recipes, ingredients)
+    return bag.groupBy("week", "ingredient_name").agg(F.sum("lines").alias("quantity"))
 
 
 def top_extra_per_product(lines: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -205,3 +238,8 @@ def run_ingredient_usage_delivered(spark: SparkSession, base: str) -> DataFrame:
 def run_top_extra_per_product(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return top_extra_per_product(t.order_lines, t.products, t.ingredients)
+
+
+def run_weekly_ingredient_usage(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return weekly_ingredient_usage(t.order_lines, t.deliveries, t.products, t.recipes, t.ingredients)

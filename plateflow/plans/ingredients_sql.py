@@ -93,3 +93,16 @@ SELECT product_id, product_name, extra_id, ingredient_name, times FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY times DESC, extra_id) AS rn FROM c)
 WHERE rn = 1
 """
+
+WEEKLY_INGREDIENT_USAGE_SQL = f"""
+WITH d AS (
+  SELECT l.*, CAST((CAST(l.order_time AS DATE) - DATE '2020-01-01') // 7 + 1 AS INTEGER) AS week
+  FROM ({DELIVERED_LINES}) l WHERE l.product_id IN (SELECT product_id FROM products)),
+bag AS (
+  SELECT d.week, r.ingredient_name FROM d JOIN ({RECIPE_ITEMS_NAMED_SQL}) r ON r.product_id = d.product_id
+  WHERE NOT list_contains({id_list('d.exclusions')}, r.ingredient_id)
+  UNION ALL
+  SELECT u.week, i.ingredient_name FROM (SELECT week, UNNEST({id_list('extras')}) AS id FROM d) u
+  JOIN ingredients i ON i.ingredient_id = u.id)
+SELECT week, ingredient_name, COUNT(*) AS quantity FROM bag GROUP BY week, ingredient_name
+"""

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.functions import round_half_up_ratio
 from plateflow.operators import approx_distinct_by, best_per_group, running_rank
 from plateflow.sources import Feeds, stage_table
 
@@ -208,6 +209,33 @@ def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01) -
     return approx_distinct_by(dated, [F.col("order_date")], "customer_id", "customers", rsd)
 
 
+def member_visit_frequency(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member: visit days before and on or after enrolment, and the mean
+    number of days between consecutive visits within each period.
+
+    A visit is a distinct (customer, date) with a purchase. The mean gap of a
+    period is (last visit - first visit) / (visits - 1), which equals the mean
+    of the consecutive gaps inside it, so no window over a customer's history
+    is needed; the gap that spans enrolment belongs to neither period. Means
+    are rounded half away from zero to two places and are null below two
+    visits. Every member with a join date appears, with zero visits if none.
+    """
+    visits = purchases.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    rows = member_join_dates(members).join(visits, "customer_id", "left")
+    day, joined = F.col("order_date"), F.col("join_date")
+    before, after = day < joined, day >= joined
+    per_member = rows.groupBy("customer_id", "join_date").agg(
+        F.count_if(before).alias("visits_before"),
+        F.datediff(F.max(F.when(before, day)), F.min(F.when(before, day))).alias("_span_before"),
+        F.count_if(after).alias("visits_after"),
+        F.datediff(F.max(F.when(after, day)), F.min(F.when(after, day))).alias("_span_after"))
+    return per_member.select(
+        "customer_id", "join_date", "visits_before",
+        round_half_up_ratio("_span_before", F.col("visits_before") - 1).alias("avg_days_between_before"),
+        "visits_after",
+        round_half_up_ratio("_span_after", F.col("visits_after") - 1).alias("avg_days_between_after"))
+
+
 # Jobs over a folder of feeds.
 
 def run_customer_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -295,3 +323,8 @@ def run_member_enrolment_check(spark: SparkSession, base: str) -> DataFrame:
 
 def run_approx_distinct_customers_per_day(spark: SparkSession, base: str) -> DataFrame:
     return approx_distinct_customers_per_day(Feeds(spark, base).purchases)
+
+
+def run_member_visit_frequency(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return member_visit_frequency(t.purchases, t.members)

@@ -15,6 +15,8 @@ CASES = [
     ("ingredient_usage", ingredients.run_ingredient_usage, ingredients_sql.INGREDIENT_USAGE_SQL),
     ("ingredient_usage_delivered", ingredients.run_ingredient_usage_delivered,
      ingredients_sql.INGREDIENT_USAGE_DELIVERED_SQL),
+    ("weekly_ingredient_usage", ingredients.run_weekly_ingredient_usage,
+     ingredients_sql.WEEKLY_INGREDIENT_USAGE_SQL),
     ("top_extra_per_product", ingredients.run_top_extra_per_product, ingredients_sql.TOP_EXTRA_PER_PRODUCT_SQL),
 ]
 

@@ -27,6 +27,7 @@ CASES = [
     ("customer_loyalty_summary", loyalty.run_customer_loyalty_summary,
      loyalty_sql.CUSTOMER_LOYALTY_SUMMARY_SQL),
     ("member_enrolment_check", loyalty.run_member_enrolment_check, loyalty_sql.MEMBER_ENROLMENT_CHECK_SQL),
+    ("member_visit_frequency", loyalty.run_member_visit_frequency, loyalty_sql.MEMBER_VISIT_FREQUENCY_SQL),
 ]
 
 

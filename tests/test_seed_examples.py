@@ -208,3 +208,31 @@ def test_pricing_answers(kitchen_feeds):
     assert view[3].toppings == ", ".join(str(i) for i in range(1, 13))
     again, _ = pricing.extend_catalogue(products2, recipes2, k["ingredients"])
     assert again.count() == 3
+
+
+def test_member_visit_frequency(shop):
+    purchases, _, members = shop
+    got = {r.customer_id: tuple(r)[2:] for r in loyalty.member_visit_frequency(purchases, members).collect()}
+    # A: one visit before enrolment, then 01-07, 01-10, 01-11; B: 01-01, 01-02, 01-04 then 01-11, 01-16, 02-01.
+    assert got == {"A": (1, None, 3, 2.0), "B": (3, 1.5, 3, 10.5)}
+
+
+def test_courier_hourly_load(kitchen_feeds):
+    rows = delivery.courier_hourly_load(kitchen_feeds["deliveries"]).collect()
+    assert {(r.courier_id, r.hour_of_day): r.orders for r in rows} == {
+        (1, 18): 2, (1, 19): 1, (1, 0): 1, (2, 13): 1, (2, 21): 1, (2, 0): 1, (3, 21): 1}
+
+
+def test_weekly_ingredient_usage(kitchen_feeds):
+    k = kitchen_feeds
+    weekly = ingredients.weekly_ingredient_usage(
+        k["lines"], k["deliveries"], k["products"], k["recipes"], k["ingredients"]).collect()
+    assert {r.week for r in weekly} == {1, 2}
+    first = {r.ingredient_name: r.quantity for r in weekly if r.week == 1}
+    assert first["Bacon"] == 5 and first["Cheese"] == 4
+    totals: dict[str, int] = {}
+    for r in weekly:
+        totals[r.ingredient_name] = totals.get(r.ingredient_name, 0) + r.quantity
+    exact = as_map(ingredients.ingredient_usage_delivered(
+        k["lines"], k["deliveries"], k["products"], k["recipes"], k["ingredients"]), "ingredient_name", "total_times")
+    assert totals == exact

@@ -28,6 +28,7 @@ CASES = [
     ("delivery_speed", delivery.run_delivery_speed, delivery_sql.DELIVERY_SPEED_SQL),
     ("courier_success_rate", delivery.run_courier_success_rate, delivery_sql.COURIER_SUCCESS_RATE_SQL),
     ("courier_completion_rate", delivery.run_courier_completion_rate, delivery_sql.COURIER_COMPLETION_RATE_SQL),
+    ("courier_hourly_load", delivery.run_courier_hourly_load, delivery_sql.COURIER_HOURLY_LOAD_SQL),
 ]
 
 
