@@ -38,8 +38,9 @@ def menu_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def member_join_dates(members: DataFrame) -> DataFrame:
-    """One row per member: the earliest non-null join date."""
-    return (members.where(F.col("join_date").isNotNull())
+    """One row per member: the earliest non-null join date (customer_id is a
+    required column; stating it lets every use share one members scan)."""
+    return (members.where(F.col("customer_id").isNotNull() & F.col("join_date").isNotNull())
             .groupBy("customer_id").agg(F.min("join_date").alias("join_date")))
 
 
@@ -84,10 +85,7 @@ def best_seller(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
     return named.orderBy(F.desc("times"), F.asc("product_id")).limit(k)
 
 
-def favourite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's most bought dish by name; ties to the name with the smallest
-    product id among that customer's purchases of it."""
-    per_id = purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+def _favourite_from_counts(per_id: DataFrame, menu: DataFrame) -> DataFrame:
     per_name = (per_id.join(menu, "product_id")
                 .groupBy("customer_id", "product_name")
                 .agg(F.sum("n").alias("order_count"), F.min("product_id").alias("low_id")))
@@ -96,6 +94,13 @@ def favourite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
                           ["product_name", "order_count"])
 
 
+def favourite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each customer's most bought dish by name; ties to the name with the smallest
+    product id among that customer's purchases of it."""
+    per_id = purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return _favourite_from_counts(per_id, menu)
+
+
 def _member_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
     return purchases.join(member_join_dates(members), "customer_id")
 
@@ -178,16 +183,46 @@ def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
                     F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking")))
 
 
-def customer_loyalty_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def customer_loyalty_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame, rate: int = RATE,
+                             multiplier: int = MULTIPLIER, bonus_product: str = BONUS_PRODUCT) -> DataFrame:
     """One profile row per purchasing customer: spend, visits, favourite dish,
-    enrolment date and member points. Every side is keyed by customer_id, so
-    the joins reuse one hash partitioning."""
-    fav = favourite_item(purchases, menu).select("customer_id", F.col("product_name").alias("favourite_item"))
-    return (visit_days(purchases)
-            .join(customer_spend(purchases, menu), "customer_id", "left")
+    enrolment date and member points (null for non-members).
+
+    Purchases are read once: they are counted per (customer, date, product)
+    with a map-side partial aggregate, and every figure is derived from those
+    counts, whose number is bounded by customers x days x menu size however
+    many identical rows a hot customer has. The branches share that one
+    exchange, members are read once (the join date rides along the totals
+    aggregate), and every side is keyed by customer_id for the final joins.
+    """
+    # customer_id is a required column of purchases; stating it once here gives
+    # every branch the same scan filter that the customer_id joins would infer.
+    items = (purchases.where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n")))
+    # Both branches below read the unit count and join the menu with a left
+    # join, so the optimizer neither prunes nor filters the shared aggregate
+    # differently per branch and the purchases scan and its shuffle run once.
+    days = items.groupBy("customer_id", "order_date").agg(F.sum("n").alias("n"))
+    visits = days.groupBy("customer_id").agg(
+        F.count_if(F.col("order_date").isNotNull() & (F.col("n") > 0)).cast("bigint").alias("number_of_days"))
+    named = (items.groupBy("customer_id", "product_id").agg(F.sum("n").alias("n"))
+             .join(menu, "product_id", "left"))
+    member = F.col("join_date").isNotNull()
+    pts = _points(F.col("price"), F.col("product_name"), rate, multiplier, bonus_product) * F.col("n")
+    totals = (named.join(member_join_dates(members), "customer_id", "left")
+              .groupBy("customer_id").agg(
+                  F.sum(F.col("price").cast("bigint") * F.col("n")).alias("total_amount"),
+                  F.sum(F.when(member, pts)).alias("total_points"),
+                  F.max("join_date").alias("join_date")))
+    per_name = (named.groupBy("customer_id", "product_name")
+                .agg(F.sum("n").alias("order_count"), F.min("product_id").alias("low_id")))
+    # Unknown products form a null-name group that ranks below every dish, so
+    # a customer with no menu purchase gets a null favourite.
+    fav = best_per_group(per_name, ["customer_id"],
+                         [F.col("product_name").isNotNull(), F.col("order_count"), F.negative("low_id")],
+                         ["product_name"]).select("customer_id", F.col("product_name").alias("favourite_item"))
+    return (visits.join(totals, "customer_id", "left")
             .join(fav, "customer_id", "left")
-            .join(member_join_dates(members), "customer_id", "left")
-            .join(loyalty_points(purchases, menu, members), "customer_id", "left")
             .select("customer_id", "total_amount", "number_of_days", "favourite_item", "join_date",
                     "total_points"))
 
