@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions import round_half_up_ratio
-from plateflow.operators import approx_distinct_by, best_per_group, running_rank
+from plateflow.operators import approx_distinct_by, best_per_group, count_rows, expand_counts
 from plateflow.sources import Feeds, stage_table
 
 RATE = 10
@@ -63,11 +63,25 @@ def opening_day_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .select("customer_id", "product_name"))
 
 
+def item_counts(purchases: DataFrame) -> DataFrame:
+    """Purchases counted per (customer, date, product) as ``n``. customer_id is
+    a required column, so rows without one are not customers' purchases."""
+    return count_rows(purchases.where(F.col("customer_id").isNotNull()),
+                      ["customer_id", "order_date", "product_id"])
+
+
+def _on_customer_date(items: DataFrame, pick) -> DataFrame:
+    """Counted rows on the date ``pick`` (min or max of order_date) selects per
+    customer. The window runs over counted rows, at most days x products per
+    customer however hot the customer is."""
+    chosen = pick("order_date").over(Window.partitionBy("customer_id"))
+    return items.withColumn("_day", chosen).where(F.col("order_date") == F.col("_day")).drop("_day")
+
+
 def opening_day_items_per_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu purchase each customer made on their own first purchase date."""
-    first = purchases.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return (menu_purchases(purchases, menu).join(first, ["customer_id", "order_date"], "left_semi")
-            .select("customer_id", "order_date", "product_name"))
+    first = _on_customer_date(item_counts(purchases), F.min)
+    return expand_counts(first.join(menu, "product_id").select("customer_id", "order_date", "product_name", "n"))
 
 
 def first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -101,23 +115,19 @@ def favourite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return _favourite_from_counts(per_id, menu)
 
 
-def _member_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    return purchases.join(member_join_dates(members), "customer_id")
-
-
 def first_after_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """All menu purchases on each member's first purchase date on or after enrolment."""
-    after = _member_purchases(purchases, members).where(F.col("order_date") >= F.col("join_date"))
-    first = after.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return (menu_purchases(purchases, menu).join(first, ["customer_id", "order_date"], "left_semi")
-            .select("customer_id", "order_date", "product_name"))
+    after = (item_counts(purchases).join(member_join_dates(members), "customer_id")
+             .where(F.col("order_date") >= F.col("join_date")))
+    first = _on_customer_date(after, F.min)
+    return expand_counts(first.join(menu, "product_id").select("customer_id", "order_date", "product_name", "n"))
 
 
 def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """One purchase from each member's last date before enrolment: the highest product id."""
-    before = _member_purchases(purchases, members).where(F.col("order_date") < F.col("join_date"))
-    last = before.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
-    on_last = menu_purchases(purchases, menu).join(last, ["customer_id", "order_date"], "left_semi")
+    before = (item_counts(purchases).join(member_join_dates(members), "customer_id")
+              .where(F.col("order_date") < F.col("join_date")))
+    on_last = _on_customer_date(before, F.max).join(menu, "product_id")
     return best_per_group(on_last, ["customer_id"], [F.col("product_id")],
                           ["order_date", "product_name"])
 
@@ -173,14 +183,26 @@ def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame)
 
 
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """The ledger plus ``ranking``: rank by date among the customer's 'Y' rows, null for 'N'."""
-    ledger = membership_ledger(purchases, menu, members)
-    per_day = (ledger.where(F.col("member") == "Y")
-               .groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("count")))
-    ranks = running_rank(per_day, ["customer_id"], "order_date").withColumnRenamed("rank", "ranking")
-    return (ledger.join(ranks, ["customer_id", "order_date"], "left")
-            .select("customer_id", "order_date", "product_name", "price", "member",
-                    F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking")))
+    """The ledger plus ``ranking``: rank by date among the customer's 'Y' rows, null for 'N'.
+
+    The rank of a 'Y' row is 1 plus the customer's 'Y' units on earlier dates,
+    a running sum over counted rows per customer (bounded by days x products).
+    Counted rows are then spread by (customer, date, product) before being
+    expanded, so a hot customer's units are written by many tasks.
+    """
+    rows = (item_counts(purchases).join(menu, "product_id")
+            .join(member_join_dates(members), "customer_id", "left"))
+    is_member = F.col("order_date") >= F.col("join_date")
+    earlier = (Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    before = F.coalesce(F.sum(F.when(is_member, F.col("n"))).over(earlier), F.lit(0))
+    ranked = rows.select(
+        "customer_id", "order_date", "product_id", "product_name", "price",
+        F.when(is_member, "Y").otherwise("N").alias("member"),
+        F.when(is_member, before + 1).cast("int").alias("ranking"), "n")
+    spread = ranked.repartition("customer_id", "order_date", "product_id")
+    return expand_counts(spread.select("customer_id", "order_date", "product_name", "price", "member",
+                                       "ranking", "n"))
 
 
 def customer_loyalty_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame, rate: int = RATE,
@@ -195,10 +217,9 @@ def customer_loyalty_summary(purchases: DataFrame, menu: DataFrame, members: Dat
     exchange, members are read once (the join date rides along the totals
     aggregate), and every side is keyed by customer_id for the final joins.
     """
-    # customer_id is a required column of purchases; stating it once here gives
-    # every branch the same scan filter that the customer_id joins would infer.
-    items = (purchases.where(F.col("customer_id").isNotNull())
-             .groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n")))
+    # Dropping null customer ids up front gives every branch the same scan
+    # filter that the customer_id joins would otherwise infer for some only.
+    items = item_counts(purchases)
     # Both branches below read the unit count and join the menu with a left
     # join, so the optimizer neither prunes nor filters the shared aggregate
     # differently per branch and the purchases scan and its shuffle run once.
