@@ -151,20 +151,23 @@ def _delivered_bag(keyed: DataFrame, carry: list[str], recipes: DataFrame, ingre
 
     Lines are first counted per (``carry``, product, exclusions, extras): the
     number of distinct modifier combinations is tiny next to the number of
-    lines, so recipes are exploded once per combination rather than once per
-    line, and the partial count runs on the map side. Returns ``carry``,
-    ``lines`` (the weight) and ``ingredient_name``; the recipe part drops
-    excluded entries and every known extra id adds one entry (a repeated id
-    adds two).
+    lines, so bags are built once per combination rather than once per line,
+    and the partial count runs on the map side. A bag is the recipe's ids
+    minus excluded ones followed by every extra id (a repeated id counts
+    twice); one explode and one join to the small catalogue name them, so the
+    lines are read in a single pass. Ids missing from the catalogue drop out.
+    Returns ``carry``, ``lines`` (the weight) and ``ingredient_name``.
     """
     combos = keyed.groupBy(*carry, "product_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("lines"))
-    kept = F.filter("recipe", lambda r: ~F.array_contains(parse_id_list("exclusions"), r["id"]))
-    from_recipe = (combos.join(recipe_lists(recipes, ingredients), "product_id")
-                   .select(*carry, "lines", F.explode(kept).alias("r"))
-                   .select(*carry, "lines", F.col("r.name").alias("ingredient_name")))
-    from_extras = (combos.select(*carry, "lines", F.explode(parse_id_list("extras")).alias("ingredient_id"))
-                   .join(ingredients, "ingredient_id").select(*carry, "lines", "ingredient_name"))
-    return from_recipe.unionByName(from_extras)
+    recipe_ids = recipe_lists(recipes, ingredients).select(
+        "product_id", F.transform("recipe", lambda r: r["id"]).alias("recipe_ids"))
+    no_ids = F.array().cast("array<bigint>")
+    kept = F.filter(F.coalesce(F.col("recipe_ids"), no_ids),
+                    lambda i: ~F.array_contains(parse_id_list("exclusions"), i))
+    ids = F.concat(kept, parse_id_list("extras"))
+    entries = (combos.join(recipe_ids, "product_id", "left")
+               .select(*carry, "lines", F.explode(ids).alias("ingredient_id")))
+    return entries.join(ingredients, "ingredient_id").select(*carry, "lines", "ingredient_name")
 
 
 def _known_delivered_lines(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
