@@ -29,6 +29,9 @@ MULTIPLIER = 2
 BONUS_PRODUCT = "tempura"
 PROMO_CUTOFF = dt.date(2021, 1, 31)
 PROMO_DAYS = 7
+# Favourite-dish candidate compared as a whole: known dish first, then count,
+# then the lower product id, carrying the name.
+PICK_TYPE = "struct<known:boolean,count:bigint,low:bigint,name:string>"
 
 
 def menu_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -210,42 +213,40 @@ def customer_loyalty_summary(purchases: DataFrame, menu: DataFrame, members: Dat
     """One profile row per purchasing customer: spend, visits, favourite dish,
     enrolment date and member points (null for non-members).
 
-    Purchases are read once: they are counted per (customer, date, product)
-    with a map-side partial aggregate, and every figure is derived from those
-    counts, whose number is bounded by customers x days x menu size however
-    many identical rows a hot customer has. The branches share that one
-    exchange, members are read once (the join date rides along the totals
-    aggregate), and every side is keyed by customer_id for the final joins.
+    Two aggregates of purchases at their own grain, (customer, date) for
+    visits and (customer, dish name) for spend, points and the favourite,
+    each with a map-side partial aggregate so a hot customer reaches the
+    shuffle as one row per key and map task. Their rows are stacked and
+    reduced by one aggregate per customer (no joins between the figures), and
+    only the members' join dates are joined on at the end.
     """
-    # Dropping null customer ids up front gives every branch the same scan
-    # filter that the customer_id joins would otherwise infer for some only.
-    items = item_counts(purchases)
-    # Both branches below read the unit count and join the menu with a left
-    # join, so the optimizer neither prunes nor filters the shared aggregate
-    # differently per branch and the purchases scan and its shuffle run once.
-    days = items.groupBy("customer_id", "order_date").agg(F.sum("n").alias("n"))
-    visits = days.groupBy("customer_id").agg(
-        F.count_if(F.col("order_date").isNotNull() & (F.col("n") > 0)).cast("bigint").alias("number_of_days"))
-    named = (items.groupBy("customer_id", "product_id").agg(F.sum("n").alias("n"))
-             .join(menu, "product_id", "left"))
-    member = F.col("join_date").isNotNull()
-    pts = _points(F.col("price"), F.col("product_name"), rate, multiplier, bonus_product) * F.col("n")
-    totals = (named.join(member_join_dates(members), "customer_id", "left")
-              .groupBy("customer_id").agg(
-                  F.sum(F.col("price").cast("bigint") * F.col("n")).alias("total_amount"),
-                  F.sum(F.when(member, pts)).alias("total_points"),
-                  F.max("join_date").alias("join_date")))
-    per_name = (named.groupBy("customer_id", "product_name")
-                .agg(F.sum("n").alias("order_count"), F.min("product_id").alias("low_id")))
+    # customer_id is a required column of purchases; rows without one are not
+    # a customer's purchases.
+    bought = purchases.where(F.col("customer_id").isNotNull())
+    days = (bought.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+            .select("customer_id", F.col("order_date").isNotNull().cast("bigint").alias("day")))
+    pts = _points(F.col("price"), F.col("product_name"), rate, multiplier, bonus_product)
+    dishes = (bought.join(menu, "product_id", "left")
+              .groupBy("customer_id", "product_name")
+              .agg(F.count(F.lit(1)).alias("order_count"), F.min("product_id").alias("low_id"),
+                   F.sum(F.col("price").cast("bigint")).alias("amount"), F.sum(pts).alias("points")))
     # Unknown products form a null-name group that ranks below every dish, so
     # a customer with no menu purchase gets a null favourite.
-    fav = best_per_group(per_name, ["customer_id"],
-                         [F.col("product_name").isNotNull(), F.col("order_count"), F.negative("low_id")],
-                         ["product_name"]).select("customer_id", F.col("product_name").alias("favourite_item"))
-    return (visits.join(totals, "customer_id", "left")
-            .join(fav, "customer_id", "left")
-            .select("customer_id", "total_amount", "number_of_days", "favourite_item", "join_date",
-                    "total_points"))
+    pick = F.struct(F.col("product_name").isNotNull(), F.col("order_count"), F.negative("low_id"),
+                    F.col("product_name"))
+    no = F.lit(None)
+    per_customer = days.select(
+        "customer_id", "day", no.cast("bigint").alias("amount"), no.cast("bigint").alias("points"),
+        no.cast(PICK_TYPE).alias("pick"),
+    ).unionByName(dishes.select(
+        "customer_id", no.cast("bigint").alias("day"), "amount", "points", pick.cast(PICK_TYPE).alias("pick")))
+    totals = per_customer.groupBy("customer_id").agg(
+        F.sum("day").alias("number_of_days"), F.sum("amount").alias("total_amount"),
+        F.sum("points").alias("points"), F.max("pick").alias("pick"))
+    return (totals.join(member_join_dates(members), "customer_id", "left")
+            .select("customer_id", "total_amount", "number_of_days",
+                    F.col("pick.name").alias("favourite_item"), "join_date",
+                    F.when(F.col("join_date").isNotNull(), F.col("points")).alias("total_points")))
 
 
 def member_enrolment_check(members: DataFrame) -> DataFrame:
