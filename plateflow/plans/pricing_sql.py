@@ -130,3 +130,11 @@ UNION ALL SELECT 'ratings', 'repeat_order',
        COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM ratings WHERE order_id IS NOT NULL
                                             GROUP BY order_id HAVING COUNT(*) > 1)) FROM ratings
 """
+
+COURIER_RATING_TREND_SQL = f"""
+WITH d AS (SELECT order_id, pickup_time FROM ({CLEAN_DELIVERIES_EXACT}))
+SELECT r.courier_id, CAST((CAST(d.pickup_time AS DATE) - DATE '2020-01-01') // 7 + 1 AS INTEGER) AS week,
+       COUNT(r.rating) AS ratings, AVG(r.rating) AS avg_rating
+FROM {VALID_RATINGS} r LEFT JOIN d ON d.order_id = r.order_id
+GROUP BY r.courier_id, week
+"""

@@ -9,10 +9,15 @@ written to a quarantine table with their broken rules.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.functions import period_number
 from plateflow.operators import flag_rules
+from plateflow.plans.kitchen import clean_deliveries
+from plateflow.plans.volume import TRADING_ORIGIN
 from plateflow.sources import Feeds, stage_table
 
 MAX_COMMENT_CHARS = 255
@@ -67,9 +72,27 @@ def courier_rating_summary(ratings: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("rated_orders"))
 
 
+def courier_rating_trend(ratings: DataFrame, deliveries: DataFrame, origin: dt.date = TRADING_ORIGIN,
+                         days: int = 7) -> DataFrame:
+    """Number and mean of valid ratings per courier and seven-day period of the
+    rated order's pickup (numbered from ``origin`` like ``weekly_volume``), to
+    spot couriers whose service slips. Ratings of orders without a readable
+    pickup time form a null period. A rating counts for the courier it names."""
+    pickups = clean_deliveries(deliveries).select(
+        "order_id", period_number(F.to_date("pickup_time"), origin, days).alias("week"))
+    rated = valid_ratings(ratings).join(pickups, "order_id", "left")
+    return rated.groupBy("courier_id", "week").agg(
+        F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"))
+
+
 def run_load_ratings(spark: SparkSession, base: str) -> DataFrame:
     return load_ratings(Feeds(spark, base).ratings)
 
 
 def run_courier_rating_summary(spark: SparkSession, base: str) -> DataFrame:
     return courier_rating_summary(Feeds(spark, base).ratings)
+
+
+def run_courier_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return courier_rating_trend(t.ratings, t.deliveries)

@@ -18,6 +18,7 @@ CASES = [
     ("extend_catalogue", pricing.run_extend_catalogue, pricing_sql.EXTEND_CATALOGUE_SQL),
     ("load_ratings", ratings.run_load_ratings, pricing_sql.LOAD_RATINGS_SQL),
     ("courier_rating_summary", ratings.run_courier_rating_summary, pricing_sql.COURIER_RATING_SUMMARY_SQL),
+    ("courier_rating_trend", ratings.run_courier_rating_trend, pricing_sql.COURIER_RATING_TREND_SQL),
     ("courier_scorecard", quality.run_courier_scorecard, pricing_sql.COURIER_SCORECARD_SQL),
     ("order_data_quality", quality.run_order_data_quality, pricing_sql.ORDER_DATA_QUALITY_SQL),
 ]

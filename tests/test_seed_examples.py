@@ -236,3 +236,11 @@ def test_weekly_ingredient_usage(kitchen_feeds):
     exact = as_map(ingredients.ingredient_usage_delivered(
         k["lines"], k["deliveries"], k["products"], k["recipes"], k["ingredients"]), "ingredient_name", "total_times")
     assert totals == exact
+
+
+def test_courier_rating_trend(kitchen_feeds):
+    k = kitchen_feeds
+    got = {(r.courier_id, r.week): (r.ratings, round(r.avg_rating, 4))
+           for r in ratings.courier_rating_trend(k["ratings"], k["deliveries"]).collect()}
+    # Pickups of orders 1-4 fall in the first seven days of 2020, orders 5-10 in the second week.
+    assert got == {(1, 1): (3, 4.6667), (1, 2): (1, 5.0), (2, 1): (1, 3.0), (2, 2): (2, 4.5), (3, 2): (1, 4.0)}
