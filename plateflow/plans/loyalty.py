@@ -29,6 +29,7 @@ MULTIPLIER = 2
 BONUS_PRODUCT = "tempura"
 PROMO_CUTOFF = dt.date(2021, 1, 31)
 PROMO_DAYS = 7
+LAPSE_DAYS = 90
 # Favourite-dish candidate compared as a whole: known dish first, then count,
 # then the lower product id, carrying the name.
 PICK_TYPE = "struct<known:boolean,count:bigint,low:bigint,name:string>"
@@ -293,6 +294,28 @@ def member_visit_frequency(purchases: DataFrame, members: DataFrame) -> DataFram
         round_half_up_ratio("_span_after", F.col("visits_after") - 1).alias("avg_days_between_after"))
 
 
+def lapsed_members(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                   quiet_days: int = LAPSE_DAYS) -> DataFrame:
+    """Members to win back: no dated purchase in the ``quiet_days`` days up to
+    and including the latest purchase date of the whole table, or none at all.
+
+    Returns the join date, the last visit, the days from it to the latest date
+    and the lifetime list price of the member's menu purchases. Purchases are
+    reduced to one row per customer by a partial aggregate before the members
+    are joined; the latest date is a one-column scalar subquery.
+    """
+    latest = purchases.select(F.max("order_date")).scalar()
+    per_customer = (purchases.join(menu.select("product_id", "price"), "product_id", "left")
+                    .groupBy("customer_id")
+                    .agg(F.max("order_date").alias("last_visit"),
+                         F.sum(F.col("price").cast("bigint")).alias("lifetime_spend")))
+    since = F.datediff(latest, F.col("last_visit"))
+    return (member_join_dates(members).join(per_customer, "customer_id", "left")
+            .where(F.col("last_visit").isNull() | (since >= quiet_days))
+            .select("customer_id", "join_date", "last_visit", since.alias("days_since_last_visit"),
+                    "lifetime_spend"))
+
+
 # Jobs over a folder of feeds.
 
 def run_customer_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -385,3 +408,8 @@ def run_approx_distinct_customers_per_day(spark: SparkSession, base: str) -> Dat
 def run_member_visit_frequency(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return member_visit_frequency(t.purchases, t.members)
+
+
+def run_lapsed_members(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return lapsed_members(t.purchases, t.menu, t.members)

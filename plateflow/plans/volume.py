@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions import period_number, weekday_name
+from plateflow.functions import period_number, round_half_up_ratio, weekday_name
 from plateflow.operators import approx_distinct_by
 from plateflow.plans.kitchen import clean_deliveries, clean_order_lines, delivered, delivered_lines
 from plateflow.sources import Feeds
 
 PRODUCT_COLUMNS = tuple(range(1, 9))
 TRADING_ORIGIN = dt.date(2020, 1, 1)
+REPEAT_DAYS = 30
 
 
 def units_ordered(lines: DataFrame) -> DataFrame:
@@ -95,6 +96,31 @@ def approx_orders_by_weekday(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return days.orderBy("day_of_week")
 
 
+def repeat_order_rate(lines: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
+    """Per calendar month of a customer's first order: customers, those who
+    placed another order within ``days`` days of it (a second distinct order
+    timed no later than the first order's time plus ``days`` days), and their
+    share in percent, rounded half up to two places.
+
+    Lines are reduced to one row per (customer, order) by a partial aggregate;
+    each customer's first time is joined back on customer_id. A customer with
+    a large share of orders makes that join skewed on one key, which adaptive
+    execution splits; no window holds a customer's whole history in one task.
+    Lines without a customer are left out.
+    """
+    orders = (lines.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", "order_id").agg(F.min("order_time").alias("order_time")))
+    first = orders.groupBy("customer_id").agg(F.min("order_time").alias("first_time"))
+    soon = F.col("order_time") <= F.timestamp_add("DAY", F.lit(days), F.col("first_time"))
+    per_customer = (orders.join(first, "customer_id").groupBy("customer_id")
+                    .agg(F.min("first_time").alias("first_time"), F.count_if(soon).alias("soon")))
+    repeat = F.col("soon") >= 2
+    return (per_customer.groupBy(F.trunc(F.to_date("first_time"), "month").alias("first_order_month"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if(repeat).cast("bigint").alias("repeat_customers"))
+            .withColumn("repeat_percentage",
+                        round_half_up_ratio(F.col("repeat_customers") * 100, F.col("customers"), 2)))
+
+
 def run_units_ordered(spark: SparkSession, base: str) -> DataFrame:
     return units_ordered(Feeds(spark, base).order_lines)
 
@@ -145,3 +171,7 @@ def run_weekly_volume(spark: SparkSession, base: str) -> DataFrame:
 
 def run_approx_orders_by_weekday(spark: SparkSession, base: str) -> DataFrame:
     return approx_orders_by_weekday(Feeds(spark, base).order_lines)
+
+
+def run_repeat_order_rate(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_order_rate(Feeds(spark, base).order_lines)

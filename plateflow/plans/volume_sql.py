@@ -1,5 +1,6 @@
 """DuckDB statements stating what the order-volume jobs return."""
 
+from plateflow.plans.delivery_sql import half_up
 from plateflow.plans.kitchen_sql import CLEAN_DELIVERIES_EXACT, DELIVERED_LINES, clean_text
 
 UNITS_ORDERED_SQL = "SELECT COUNT(*) AS units FROM order_lines"
@@ -55,3 +56,18 @@ SELECT CAST((CAST(order_time AS DATE) - DATE '2020-01-01') // 7 + 1 AS INTEGER)
        COUNT(DISTINCT order_id) AS orders, COUNT(*) AS units
 FROM order_lines GROUP BY 1
 """
+
+_REPEATS = "COUNT(*) FILTER (WHERE soon >= 2)"
+
+REPEAT_ORDER_RATE_SQL = f"""
+WITH o AS (
+  SELECT customer_id, order_id, MIN(order_time) AS t FROM order_lines WHERE customer_id IS NOT NULL
+  GROUP BY customer_id, order_id),
+f AS (SELECT customer_id, MIN(t) AS first_time FROM o GROUP BY customer_id),
+c AS (
+  SELECT f.customer_id, f.first_time, COUNT(*) FILTER (WHERE o.t <= f.first_time + INTERVAL 30 DAY) AS soon
+  FROM f JOIN o ON o.customer_id = f.customer_id GROUP BY f.customer_id, f.first_time)
+SELECT CAST(date_trunc('month', first_time) AS DATE) AS first_order_month, COUNT(*) AS customers,
+       {_REPEATS} AS repeat_customers, {half_up(_REPEATS + ' * 100', 'COUNT(*)')} AS repeat_percentage
+FROM c GROUP BY 1
+"""

@@ -28,6 +28,7 @@ CASES = [
      loyalty_sql.CUSTOMER_LOYALTY_SUMMARY_SQL),
     ("member_enrolment_check", loyalty.run_member_enrolment_check, loyalty_sql.MEMBER_ENROLMENT_CHECK_SQL),
     ("member_visit_frequency", loyalty.run_member_visit_frequency, loyalty_sql.MEMBER_VISIT_FREQUENCY_SQL),
+    ("lapsed_members", loyalty.run_lapsed_members, loyalty_sql.LAPSED_MEMBERS_SQL),
 ]
 
 

@@ -244,3 +244,19 @@ def test_courier_rating_trend(kitchen_feeds):
            for r in ratings.courier_rating_trend(k["ratings"], k["deliveries"]).collect()}
     # Pickups of orders 1-4 fall in the first seven days of 2020, orders 5-10 in the second week.
     assert got == {(1, 1): (3, 4.6667), (1, 2): (1, 5.0), (2, 1): (1, 3.0), (2, 2): (2, 4.5), (3, 2): (1, 4.0)}
+
+
+def test_lapsed_members(shop):
+    purchases, menu, members = shop
+    # The latest purchase is B's on 2021-02-01; A last came on 01-11, 21 days earlier.
+    assert loyalty.lapsed_members(purchases, menu, members).count() == 0
+    got = [tuple(r) for r in loyalty.lapsed_members(purchases, menu, members, quiet_days=20).collect()]
+    assert got == [("A", D(2021, 1, 7), D(2021, 1, 11), 21, 76)]
+
+
+def test_repeat_order_rate(kitchen_feeds):
+    lines = kitchen_feeds["lines"]
+    # Customers 101-104 order again within 30 days of their first order; 105 orders once.
+    assert [tuple(r) for r in volume.repeat_order_rate(lines).collect()] == [(D(2020, 1, 1), 5, 4, 80.0)]
+    # Within two days only 101 (orders 1 and 2 on 01-01) repeats; 104's second order is 2 days 21 hours later.
+    assert [tuple(r) for r in volume.repeat_order_rate(lines, days=2).collect()] == [(D(2020, 1, 1), 5, 1, 20.0)]

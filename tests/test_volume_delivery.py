@@ -18,6 +18,7 @@ CASES = [
     ("volume_by_hour", volume.run_volume_by_hour, volume_sql.VOLUME_BY_HOUR_SQL),
     ("volume_by_weekday", volume.run_volume_by_weekday, volume_sql.VOLUME_BY_WEEKDAY_SQL),
     ("weekly_volume", volume.run_weekly_volume, volume_sql.WEEKLY_VOLUME_SQL),
+    ("repeat_order_rate", volume.run_repeat_order_rate, volume_sql.REPEAT_ORDER_RATE_SQL),
     ("signup_cohorts", delivery.run_signup_cohorts, delivery_sql.SIGNUP_COHORTS_SQL),
     ("pickup_delay", delivery.run_pickup_delay, delivery_sql.PICKUP_DELAY_SQL),
     ("pickup_delay_per_order", delivery.run_pickup_delay_per_order, delivery_sql.PICKUP_DELAY_PER_ORDER_SQL),
