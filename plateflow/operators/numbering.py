@@ -24,7 +24,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         from plateflow.sources.staging import staging_path
-        sc.setCheckpointDir(staging_path(spark, "_checkpoints"))
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or staging_path(spark, "_checkpoints"))
 
 
 def dense_number(df: DataFrame, order: list[Column], id_col: str = "record_id",
