@@ -3,8 +3,11 @@ tickets, per-line ingredient lists and ingredient consumption.
 
 Names are resolved by joining exploded ids to the small ingredient catalogue
 (broadcast by Spark when its measured size allows) and gathered back per
-product or per line with ``collect_list``; each such group is bounded by a
-recipe or a line's modifier list, never by the data size. Lists are sorted on
+product or per distinct modifier combination with ``collect_list``; each such
+group is bounded by a recipe or a modifier list, never by the data size.
+Per-line text (ticket labels, ingredient lists) depends only on the line's
+(product, exclusions, extras), so it is built once per distinct combination
+and attached to the lines by one join, instead of exploding every line. Lists are sorted on
 (lower-cased name, name) so 'Bacon' precedes 'BBQ Sauce'.
 """
 
@@ -68,16 +71,40 @@ def top_exclusion(lines: DataFrame, ingredients: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("times"), F.asc("exclusion_id")).limit(1)
 
 
-def line_modifiers(numbered: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Per numbered line, its known exclusions ('x') and extras ('e') with names."""
+COMBINATION = ["product_id", "exclusions", "extras"]
+
+
+def _combinations(numbered: DataFrame) -> DataFrame:
+    """Distinct (product, exclusions, extras) of the lines: what a ticket label
+    or ingredient list depends on. A partial aggregate keeps it small."""
+    return numbered.select(*COMBINATION).distinct()
+
+
+def _attach(numbered: DataFrame, described: DataFrame, column: str) -> DataFrame:
+    """Numbered lines with ``column`` of their combination (null-safe keys, as
+    modifiers are often null). Lines whose combination has no row drop out.
+    The described side is one row per combination; Spark broadcasts it when
+    its measured size allows and otherwise shuffles, splitting the hot
+    unmodified combination with adaptive skew handling."""
+    side = described.select(*[F.col(c).alias(f"_{c}") for c in COMBINATION], column)
+    on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COMBINATION]
+    return numbered.join(side, on).select(*NUMBERED_COLUMNS, column)
+
+
+def line_modifiers(combos: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Per combination, its known exclusions ('x') and extras ('e') with names
+    (an empty list when none is known). Every combination keeps its row:
+    ids are exploded with ``explode_outer`` and named with a left join, and
+    ``collect_list`` skips the unnamed ones."""
     tagged = F.concat(
         F.transform(parse_id_list("exclusions"), lambda i: F.struct(F.lit("x").alias("kind"), i.alias("id"))),
         F.transform(parse_id_list("extras"), lambda i: F.struct(F.lit("e").alias("kind"), i.alias("id"))))
-    exploded = numbered.select("record_id", F.explode(tagged).alias("m")).select(
-        "record_id", "m.kind", F.col("m.id").alias("ingredient_id"))
-    named = exploded.join(ingredients, "ingredient_id")
-    return named.groupBy("record_id").agg(F.collect_list(F.struct(
-        "kind", _entry(F.col("ingredient_id"), F.col("ingredient_name")).alias("entry"))).alias("mods"))
+    exploded = combos.select(*COMBINATION, F.explode_outer(tagged).alias("m")).select(
+        *COMBINATION, "m.kind", F.col("m.id").alias("ingredient_id"))
+    entry = _entry(F.col("ingredient_id"), F.col("ingredient_name")).alias("entry")
+    named = exploded.join(ingredients, "ingredient_id", "left")
+    mod = F.when(F.col("ingredient_name").isNotNull(), F.struct("kind", entry))
+    return named.groupBy(*COMBINATION).agg(F.collect_list(mod).alias("mods"))
 
 
 def _of_kind(mods: Column, kind: str) -> Column:
@@ -91,9 +118,9 @@ def _empty_if_null(arr: Column, like: Column) -> Column:
 
 def line_labels(numbered: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Kitchen ticket text: 'Name - Exclude a, b - Extra c'; null when a
-    non-null modifier names no known ingredient."""
-    rows = (numbered.join(products, "product_id")
-            .join(line_modifiers(numbered, ingredients), "record_id", "left"))
+    non-null modifier names no known ingredient. Labels are built once per
+    distinct modifier combination and attached to the lines."""
+    combos = line_modifiers(_combinations(numbered), ingredients).join(products, "product_id")
 
     def part(column: str, kind: str, prefix: str) -> Column:
         names = F.array_sort(_of_kind(F.col("mods"), kind))
@@ -102,7 +129,7 @@ def line_labels(numbered: DataFrame, products: DataFrame, ingredients: DataFrame
 
     label = F.concat(F.col("product_name"), part("exclusions", "x", " - Exclude "),
                      part("extras", "e", " - Extra "))
-    return rows.select(*NUMBERED_COLUMNS, label.alias("order_item"))
+    return _attach(numbered, combos.select(*COMBINATION, label.alias("order_item")), "order_item")
 
 
 def _bag(recipe: Column, mods: Column, exclusions: Column) -> Column:
@@ -124,13 +151,15 @@ def _render_bag(bag: Column) -> Column:
 
 def line_ingredients(numbered: DataFrame, products: DataFrame, recipes: DataFrame,
                      ingredients: DataFrame) -> DataFrame:
-    """Full ingredient list of each line: 'Name: 2xBacon, Beef, ...'."""
-    rows = (numbered.join(products, "product_id")
-            .join(recipe_lists(recipes, ingredients), "product_id", "left")
-            .join(line_modifiers(numbered, ingredients), "record_id", "left")
-            .withColumn("bag", _bag(F.col("recipe"), F.col("mods"), F.col("exclusions"))))
+    """Full ingredient list of each line: 'Name: 2xBacon, Beef, ...'. Lists
+    are built once per distinct modifier combination and attached to the
+    lines; a line whose bag is empty has no row."""
+    combos = (line_modifiers(_combinations(numbered), ingredients).join(products, "product_id")
+              .join(recipe_lists(recipes, ingredients), "product_id", "left")
+              .withColumn("bag", _bag(F.col("recipe"), F.col("mods"), F.col("exclusions")))
+              .where(F.size("bag") > 0))
     listed = F.concat(F.col("product_name"), F.lit(": "), _render_bag(F.col("bag")))
-    return rows.where(F.size("bag") > 0).select(*NUMBERED_COLUMNS, listed.alias("ingredient_list"))
+    return _attach(numbered, combos.select(*COMBINATION, listed.alias("ingredient_list")), "ingredient_list")
 
 
 def ingredient_usage(lines: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
