@@ -163,7 +163,7 @@ def line_ingredients(numbered: DataFrame, products: DataFrame, recipes: DataFram
 
 
 def ingredient_usage(lines: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Reference scoring over all lines and recipe entries: 2 if the entry is
+    """Recipe-entry score summed over all lines: 2 if the entry is
     also an extra, else 0 if excluded, else 1; sorted by total descending."""
     clean = clean_order_lines(lines).select(
         "product_id", parse_id_list("exclusions").alias("x"), parse_id_list("extras").alias("e"))
