@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions import minutes_crossed, period_number, round_half_up_ratio, truncated_mean
@@ -126,6 +126,25 @@ def courier_hourly_load(deliveries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def courier_idle_gaps(deliveries: DataFrame) -> DataFrame:
+    """Per courier: days with a delivered pickup, the first and last of them,
+    and the longest gap in days between consecutive such days (null below two
+    days), to find couriers who drift away.
+
+    Deliveries are first reduced to distinct (courier, day) rows, at most one
+    per calendar day per courier, so the window that compares consecutive days
+    stays small even for a courier carrying a large share of all orders.
+    Delivered orders without a readable pickup time have no day.
+    """
+    done = delivered(clean_deliveries(deliveries)).where(F.col("pickup_time").isNotNull())
+    days = done.select("courier_id", F.to_date("pickup_time").alias("day")).distinct()
+    previous = F.lag("day").over(Window.partitionBy("courier_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff(F.col("day"), previous))
+    return gaps.groupBy("courier_id").agg(
+        F.count(F.lit(1)).alias("active_days"), F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"), F.max("gap").alias("longest_gap_days"))
+
+
 def run_signup_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return signup_cohorts(Feeds(spark, base).couriers)
 
@@ -187,3 +206,7 @@ def run_approx_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def run_courier_hourly_load(spark: SparkSession, base: str) -> DataFrame:
     return courier_hourly_load(Feeds(spark, base).deliveries)
+
+
+def run_courier_idle_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return courier_idle_gaps(Feeds(spark, base).deliveries)

@@ -82,3 +82,13 @@ COURIER_HOURLY_LOAD_SQL = f"""
 SELECT courier_id, CAST(hour(pickup_time) AS INTEGER) AS hour_of_day, COUNT(*) AS orders
 FROM {DELIVERED} GROUP BY courier_id, hour_of_day
 """
+
+COURIER_IDLE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT courier_id, CAST(pickup_time AS DATE) AS day FROM {DELIVERED}
+           WHERE pickup_time IS NOT NULL),
+g AS (SELECT courier_id, day, CAST(day - LAG(day) OVER (PARTITION BY courier_id ORDER BY day) AS INTEGER) AS gap
+      FROM d)
+SELECT courier_id, COUNT(*) AS active_days, MIN(day) AS first_day, MAX(day) AS last_day,
+       MAX(gap) AS longest_gap_days
+FROM g GROUP BY courier_id
+"""

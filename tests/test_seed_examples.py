@@ -260,3 +260,10 @@ def test_repeat_order_rate(kitchen_feeds):
     assert [tuple(r) for r in volume.repeat_order_rate(lines).collect()] == [(D(2020, 1, 1), 5, 4, 80.0)]
     # Within two days only 101 (orders 1 and 2 on 01-01) repeats; 104's second order is 2 days 21 hours later.
     assert [tuple(r) for r in volume.repeat_order_rate(lines, days=2).collect()] == [(D(2020, 1, 1), 5, 1, 20.0)]
+
+
+def test_courier_idle_gaps(kitchen_feeds):
+    got = {r.courier_id: tuple(r)[1:] for r in delivery.courier_idle_gaps(kitchen_feeds["deliveries"]).collect()}
+    # Courier 1 picks up on 01-01, 01-03 and 01-11; courier 2 on 01-04, 01-08 and 01-10; courier 3 only on 01-08.
+    assert got == {1: (3, D(2020, 1, 1), D(2020, 1, 11), 8), 2: (3, D(2020, 1, 4), D(2020, 1, 10), 4),
+                   3: (1, D(2020, 1, 8), D(2020, 1, 8), None)}

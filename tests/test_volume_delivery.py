@@ -30,6 +30,7 @@ CASES = [
     ("courier_success_rate", delivery.run_courier_success_rate, delivery_sql.COURIER_SUCCESS_RATE_SQL),
     ("courier_completion_rate", delivery.run_courier_completion_rate, delivery_sql.COURIER_COMPLETION_RATE_SQL),
     ("courier_hourly_load", delivery.run_courier_hourly_load, delivery_sql.COURIER_HOURLY_LOAD_SQL),
+    ("courier_idle_gaps", delivery.run_courier_idle_gaps, delivery_sql.COURIER_IDLE_GAPS_SQL),
 ]
 
 
