@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions import QUANTITY_TYPE, minutes_crossed, parse_id_list
+from plateflow.functions import QUANTITY_TYPE, minutes_crossed, parse_id_list, round_half_up_ratio
 from plateflow.plans.delivery import exact, speed_kmh
 from plateflow.plans.kitchen import clean_deliveries, delivered, delivered_lines
 from plateflow.plans.ratings import valid_ratings
@@ -143,6 +143,34 @@ def run_revenue(spark: SparkSession, base: str) -> DataFrame:
     return revenue(t.order_lines, t.deliveries, t.products)
 
 
+def product_attach_rate(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
+                        ingredients: DataFrame) -> DataFrame:
+    """Per catalogue product: delivered units, units carrying at least one
+    known extra, their share in percent and known extras per unit (both
+    rounded half up to two places), to price add-ons. A repeated extra id
+    counts twice; ids missing from the ingredient catalogue do not count.
+
+    Delivered lines are counted per (product, extras) first, a partial
+    aggregate over few distinct values, and only those rows are exploded and
+    named against the catalogue.
+    """
+    combos = (delivered_lines(lines, deliveries).groupBy("product_id", "extras")
+              .agg(F.count(F.lit(1)).alias("lines")))
+    exploded = combos.select("product_id", "extras", "lines",
+                             F.explode_outer(parse_id_list("extras")).alias("ingredient_id"))
+    known = (exploded.join(ingredients, "ingredient_id", "left")
+             .groupBy("product_id", "extras", "lines")
+             .agg(F.count("ingredient_name").alias("known")))
+    per_product = known.groupBy("product_id").agg(
+        F.sum("lines").alias("units"),
+        F.sum(F.when(F.col("known") > 0, F.col("lines")).otherwise(0)).alias("units_with_extras"),
+        F.sum(F.col("known") * F.col("lines")).alias("extras"))
+    return per_product.join(products, "product_id").select(
+        "product_id", "product_name", "units", "units_with_extras",
+        round_half_up_ratio(F.col("units_with_extras") * 100, "units", 2).alias("attach_percentage"),
+        round_half_up_ratio("extras", "units", 2).alias("extras_per_unit"))
+
+
 def run_revenue_with_extras(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return revenue_with_extras(t.order_lines, t.deliveries, t.products, t.ingredients)
@@ -177,3 +205,8 @@ def run_extend_catalogue(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     products, recipes = extend_catalogue(t.products, t.recipes, t.ingredients)
     return catalogue_view(stage_table(products, "products"), stage_table(recipes, "recipes"))
+
+
+def run_product_attach_rate(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return product_attach_rate(t.order_lines, t.deliveries, t.products, t.ingredients)

@@ -138,3 +138,16 @@ SELECT r.courier_id, CAST((CAST(d.pickup_time AS DATE) - DATE '2020-01-01') // 7
 FROM {VALID_RATINGS} r LEFT JOIN d ON d.order_id = r.order_id
 GROUP BY r.courier_id, week
 """
+
+PRODUCT_ATTACH_RATE_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS rid, product_id, extras FROM ({DELIVERED_LINES})),
+e AS (SELECT rid, UNNEST({id_list('extras')}) AS id FROM d),
+k AS (SELECT e.rid, COUNT(*) AS known FROM e JOIN ingredients i ON i.ingredient_id = e.id GROUP BY e.rid),
+x AS (SELECT d.product_id, COALESCE(k.known, 0) AS known FROM d LEFT JOIN k ON k.rid = d.rid),
+s AS (SELECT product_id, COUNT(*) AS units, COUNT(*) FILTER (WHERE known > 0) AS units_with_extras,
+             CAST(SUM(known) AS BIGINT) AS extras FROM x GROUP BY product_id)
+SELECT p.product_id, p.product_name, s.units, s.units_with_extras,
+       {half_up('s.units_with_extras * 100', 's.units')} AS attach_percentage,
+       {half_up('s.extras', 's.units')} AS extras_per_unit
+FROM s JOIN products p ON p.product_id = s.product_id
+"""

@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 CASES = [
     ("revenue", pricing.run_revenue, pricing_sql.REVENUE_SQL),
     ("revenue_with_extras", pricing.run_revenue_with_extras, pricing_sql.REVENUE_WITH_EXTRAS_SQL),
+    ("product_attach_rate", pricing.run_product_attach_rate, pricing_sql.PRODUCT_ATTACH_RATE_SQL),
     ("net_margin", pricing.run_net_margin, pricing_sql.NET_MARGIN_SQL),
     ("daily_revenue", pricing.run_daily_revenue, pricing_sql.DAILY_REVENUE_SQL),
     ("customer_order_summary", pricing.run_customer_order_summary, pricing_sql.CUSTOMER_ORDER_SUMMARY_SQL),

@@ -267,3 +267,12 @@ def test_courier_idle_gaps(kitchen_feeds):
     # Courier 1 picks up on 01-01, 01-03 and 01-11; courier 2 on 01-04, 01-08 and 01-10; courier 3 only on 01-08.
     assert got == {1: (3, D(2020, 1, 1), D(2020, 1, 11), 8), 2: (3, D(2020, 1, 4), D(2020, 1, 10), 4),
                    3: (1, D(2020, 1, 8), D(2020, 1, 8), None)}
+
+
+def test_product_attach_rate(kitchen_feeds):
+    k = kitchen_feeds
+    got = {r.product_name: tuple(r)[2:] for r in pricing.product_attach_rate(
+        k["lines"], k["deliveries"], k["products"], k["ingredients"]).collect()}
+    # Delivered Meatlovers: 9 units, extras on order 5 (one) and order 10's second line (two);
+    # Vegetarian: 3 units, one extra on order 7.
+    assert got == {"Meatlovers": (9, 2, 22.22, 0.33), "Vegetarian": (3, 1, 33.33, 0.33)}
