@@ -19,12 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm.components import keep_lineage_short
-from plateflow.llm.words import WordMemo, word_hashes
+from plateflow.llm.words import Words, mix
 
 STATES = 8
 VOCABULARY = 30_000
@@ -41,18 +40,13 @@ PIECE = 512
 _UPPER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-class _Named(WordMemo):
-    """A word's hash, whose lowest bits are the class of its last two bytes."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.keep:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word) // CLASSES * CLASSES + xxhash.xxh3_64_intdigest(word[-2:]) % CLASSES
-        return value
-
-
-def _words(text: bytes | None, memo: _Named) -> np.ndarray:
-    return word_hashes((text or b"").translate(_UPPER).split(), memo)
+def _words(text: bytes | None) -> np.ndarray:
+    """Hashes of the words, whose lowest bits are the class of the last two bytes."""
+    words = Words((text or b"").translate(_UPPER))
+    last = words.bytes[words.stops - 1].astype(np.uint64)
+    before = np.where(words.stops - words.starts > 1, words.bytes[words.stops - 2], 0).astype(np.uint64)
+    classes = np.uint64(CLASSES)
+    return words.hashes() // classes * classes + mix(before * np.uint64(256) + last) % classes
 
 
 @dataclass
@@ -154,9 +148,8 @@ def _empty_counts(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, times) over all texts of `docs`, by the words' hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _Named()
         for batch in batches:
-            words, times = np.unique(np.concatenate([_words(x.as_py(), memo) for x in batch["text"]] or [np.empty(0, np.uint64)]), return_counts=True)
+            words, times = np.unique(np.concatenate([_words(x.as_py()) for x in batch["text"]] or [np.empty(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
     return docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
@@ -167,9 +160,9 @@ def _pass(docs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.nda
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, memo = shared.value, _Named()
+        model = shared.value
         counts = _empty_counts(model)
-        for texts in _side_by_side(p for batch in batches for x in batch["text"] for p in _pieces(model.symbols(_words(x.as_py(), memo)))):
+        for texts in _side_by_side(p for batch in batches for x in batch["text"] for p in _pieces(model.symbols(_words(x.as_py())))):
             model.expect(texts, counts)
         rows = np.concatenate([counts[2], counts[1], counts[0][None]])
         at = np.flatnonzero(rows.sum(axis=1))
@@ -197,8 +190,7 @@ def train(docs: DataFrame, counts: DataFrame, vocabulary: int = VOCABULARY) -> M
     np.fill_diagonal(stay, 0.7)
     model = Model(words, np.full(STATES, 1 / STATES, np.float32), stay, uniform)
     warm = docs.select("text", F.xxhash64("doc_id", "text").alias("draw")).orderBy("draw").limit(WARM_TEXTS).select(F.col("text").cast("binary")).collect()
-    memo = _Named()
-    texts = [p for r in warm for p in _pieces(model.symbols(_words(r.text, memo)))]
+    texts = [p for r in warm for p in _pieces(model.symbols(_words(r.text)))]
     if not texts:
         return model
     usual = np.bincount(np.concatenate(texts), minlength=len(uniform)) + 0.01
@@ -223,9 +215,9 @@ SCORED = "doc_id {}, owner long, n_tokens long, n_common long, base double, like
 def _score(shared) -> Callable:
     """Per text: the parts of its common words, and its rarer words with their number."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, base_logs), memo = shared.value, _Named()
+        model, base_logs = shared.value
         for batch in batches:
-            words = [_words(x.as_py(), memo) for x in batch["text"]]
+            words = [_words(x.as_py()) for x in batch["text"]]
             symbols = [model.symbols(x) for x in words]
             likely, start = np.empty(len(words)), 0
             order = np.argsort([len(x) for x in symbols], kind="stable")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm.components import connected_components, keep_lineage_short
-from plateflow.llm.words import WordMemo, mix, window_hashes, word_hashes
+from plateflow.llm.words import Words, mix, window_hashes
 
 GROUPS = 64
 LEAF = 16
@@ -39,9 +39,9 @@ UNSEEN = 1e-9
 _UPPER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def shingles(text: bytes | None, length: int, memo: WordMemo) -> np.ndarray:
+def shingles(text: bytes | None, length: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of `length` words; of all words if there are fewer."""
-    words = word_hashes((text or b"").translate(_UPPER).split(), memo)
+    words = Words((text or b"").translate(_UPPER)).hashes()
     return np.unique(window_hashes(words, min(length, len(words)))) if len(words) else words
 
 
@@ -126,11 +126,10 @@ def link_sets(left: list[np.ndarray], right: list[np.ndarray] | None, percent: i
 def _describe(length: int, keys: int) -> Callable:
     """For each text: its number of shingles, a hash of the set, and its keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo()
         for batch in batches:
             numbers, wholes, filed = [], [], []
             for text in batch["text"]:
-                found = shingles(text.as_py(), length, memo)
+                found = shingles(text.as_py(), length)
                 numbers.append(len(found))
                 if len(found):
                     at = np.arange(len(found), dtype=np.uint64)
@@ -150,9 +149,8 @@ def _describe(length: int, keys: int) -> Callable:
 
 def _search_parts(length: int, percent: int) -> Callable:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        memo = WordMemo()
         sides = [rows[rows["side"] == side].sort_values("whole") for side in (0, 1)]
-        sets = [[shingles(x, length, memo) for x in side["text"]] for side in sides]
+        sets = [[shingles(x, length) for x in side["text"]] for side in sides]
         names = [x for side in sides for x in side["whole"]]
         links = link_sets(sets[0], sets[1] if len(sets[1]) else None, percent)
         return pd.DataFrame([(names[i], names[j]) for i, j in links], columns=["a", "b"], dtype="int64")

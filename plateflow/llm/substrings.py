@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm.words import WordMemo, mix, sliding, window_hashes, word_hashes
+from plateflow.llm.words import Words, mix, sliding, window_hashes
 
 WINDOW = 35
 FIRST = 9
@@ -83,15 +83,14 @@ def _found(value, depth: int) -> list:
 
 def _count_level(lengths: list[int], length: int, window: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo()
         for batch in batches:
             columns = [[] for _ in _SCHEMA.names]
             found = batch["found"] if lengths else None
             for i, (owner, text) in enumerate(zip(batch["owner"].to_pylist(), batch["text"], strict=True)):
-                words = (text.as_py() or b"").split()
+                words = Words(text.as_py())
                 if len(words) < window:
                     continue
-                hashes = word_hashes(words, memo)
+                hashes = words.hashes()
                 alive = _alive(hashes, lengths, window, _found(found[i].as_py(), len(lengths)) if lengths else None)
                 if not alive.any():
                     continue
@@ -134,7 +133,6 @@ def _single_runs(counted: DataFrame, level: int) -> DataFrame:
 
 def _keep_unrepeated(lengths: list[int], window: int) -> Callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo()
         for batch in batches:
             totals, removed, kept, digests = [], [], [], []
             for text, found in zip(batch["text"], batch["found"], strict=True):
@@ -142,7 +140,7 @@ def _keep_unrepeated(lengths: list[int], window: int) -> Callable:
                 words = (raw or b"").split()
                 gone = np.zeros(len(words), bool)
                 if len(words) >= window:
-                    alive = _alive(word_hashes(words, memo), lengths, window, _found(found.as_py(), len(lengths)))
+                    alive = _alive(Words(raw).hashes(), lengths, window, _found(found.as_py(), len(lengths)))
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[: len(alive)] += alive
                     edges[window : window + len(alive)] -= alive

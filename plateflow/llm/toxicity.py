@@ -16,11 +16,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm.words import WordMemo, word_hashes
+from plateflow.llm.words import Words
 
 #: A word's buckets are 16 bits each of one 64-bit number.
 BUCKETS = 1 << 16
@@ -38,20 +37,13 @@ CHUNK_WORDS = 200_000
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
-class _Stems(WordMemo):
-    """Maps a word to the buckets of itself and of its beginnings."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.keep:
-            self.clear()
-        value = sum((xxhash.xxh3_64_intdigest(word[:n], seed=k) % (BUCKETS - 1) + 1) << (16 * k) for k, n in enumerate(STEMS))
-        self[word] = value
-        return value
-
-
-def word_buckets(text: bytes | None, memo: _Stems) -> np.ndarray:
+def word_buckets(text: bytes | None) -> np.ndarray:
     """A number for each word of a text, which holds its buckets; 0 is the gap between texts."""
-    return word_hashes((text or b"").translate(_FOLD).split(), memo)
+    words = Words((text or b"").translate(_FOLD))
+    packed = np.zeros(len(words), np.uint64)
+    for k, n in enumerate(STEMS):
+        packed |= (words.hashes(n) % np.uint64(BUCKETS - 1) + np.uint64(1)) << np.uint64(16 * k)
+    return packed
 
 
 def _split(words: np.ndarray) -> list[np.ndarray]:
@@ -222,9 +214,8 @@ def sample_labels(labels: DataFrame, learn_from: Column, most: int = SAMPLE) ->
 
 
 def _to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo = _Stems()
     for batch in batches:
-        packed = pa.array([word_buckets(x.as_py(), memo).tobytes() for x in batch["text"]], pa.binary())
+        packed = pa.array([word_buckets(x.as_py()).tobytes() for x in batch["text"]], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], batch["toxic"], packed], ["doc_id", "lang", "toxic", "words"])
 
 
@@ -258,9 +249,8 @@ def toxicity_score(model: Classifier) -> Callable[[Column], Column]:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = _Stems()
         for texts in batches:
-            yield pa.array(shared.value.score([word_buckets(x.as_py(), memo) for x in texts]), pa.float64())
+            yield pa.array(shared.value.score([word_buckets(x.as_py()) for x in texts]), pa.float64())
 
     return lambda text: score(text.cast("binary"))
 

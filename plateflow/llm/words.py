@@ -7,35 +7,54 @@ feed and carriage return, which is what bytes.split() separates on.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class WordMemo(dict):
-    """Maps a word to its hash and remembers up to `keep` of them."""
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spreads every input bit over the whole 64-bit result."""
+    x = (x ^ (x >> np.uint64(30))) * _A
+    x = (x ^ (x >> np.uint64(27))) * _B
+    return x ^ (x >> np.uint64(31))
 
-    def __init__(self, keep: int = 400_000):
-        super().__init__()
-        self.keep = keep
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.keep:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+#: What separates words.
+_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: A random number for each byte; a word's hash is a polynomial of them, modulo 2^64.
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_BASE = 0x9E3779B97F4A7C15
+_known: dict[int, np.ndarray] = {}
 
 
-def word_hashes(words: list[bytes], memo: WordMemo) -> np.ndarray:
-    return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
+def _powers(base: int, n: int) -> np.ndarray:
+    if len(_known.get(base, ())) < n:
+        factors = np.full(max(n, 1 << 16), base, np.uint64)
+        factors[0] = 1
+        _known[base] = np.cumprod(factors)
+    return _known[base][:n]
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spreads every input bit over the whole 64-bit result."""
-    x = (x ^ (x >> np.uint64(30))) * _A
-    x = (x ^ (x >> np.uint64(27))) * _B
-    return x ^ (x >> np.uint64(31))
+class Words:
+    """Where the words of a text start and stop, and their hashes."""
+
+    def __init__(self, text: bytes | None):
+        self.bytes = np.frombuffer(text or b"", np.uint8)
+        gaps = np.ones(len(self.bytes) + 2, bool)
+        gaps[1:-1] = _GAP[self.bytes]
+        edges = np.flatnonzero(gaps[1:] != gaps[:-1])
+        self.starts, self.stops = edges[::2], edges[1::2]
+        self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
+        np.cumsum(_BYTES[self.bytes] * _powers(_BASE, len(self.bytes)), out=self._sums[1:])
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """A hash of each word, or of its first `longest` bytes."""
+        stops = self.stops if longest is None else np.minimum(self.stops, self.starts + longest)
+        inverse = _powers(pow(_BASE, -1, 1 << 64), len(self.bytes))
+        return mix((self._sums[stops] - self._sums[self.starts]) * inverse[self.starts] + (stops - self.starts).astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
