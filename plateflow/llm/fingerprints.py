@@ -55,8 +55,8 @@ class PrefixHashes:
 
     def _power(self, base: int, prime: int) -> np.ndarray:
         """base ** i for each position i of this text."""
-        if len(self._known.get(base, ())) < self.n:
-            self._known[base] = _powers(base, prime, max(1 << 15, self.n))
+        if len(self._known.get(base, ())) <= self.n:
+            self._known[base] = _powers(base, prime, max(1 << 15, self.n + 1))
         return self._known[base][: self.n]
 
     def spans(self, starts: np.ndarray, length: int) -> np.ndarray:

@@ -28,8 +28,8 @@ _known: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    if len(_known.get(base, ())) < n:
-        factors = np.full(max(n, 1 << 16), base, np.uint64)
+    if len(_known.get(base, ())) <= n:
+        factors = np.full(max(n + 1, 1 << 16), base, np.uint64)
         factors[0] = 1
         _known[base] = np.cumprod(factors)
     return _known[base][:n]
