@@ -22,8 +22,8 @@ PLACEHOLDERS = ("", "null", "nan")
 DISTANCE_UNITS = ("km",)
 DURATION_UNITS = ("minutes", "minute", "mins")
 
-# Exact type for parsed quantities: up to nine integer and nine decimal digits.
-QUANTITY_TYPE = "decimal(18,9)"
+# Exact type for sums and ratios of quantities: 18 integer and nine decimal digits.
+QUANTITY_TYPE = "decimal(27,9)"
 
 _ID_TOKEN = r"^[0-9]{1,18}$"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -66,12 +66,19 @@ def bad_tokens(c) -> Column:
     """Number of trimmed tokens of a non-placeholder id list that are not all digits."""
     c = _col(c)
     tokens = F.transform(F.split(c, ","), lambda t: trimmed(t))
-    n = F.size(F.filter(tokens, lambda t: ~t.rlike(_ID_TOKEN)))
+    n = F.size(F.filter(tokens, lambda t: ~t.rlike("^[0-9]+$")))
     return F.when(is_placeholder(c), F.lit(0)).otherwise(n)
 
 
+def long_id_tokens(c) -> Column:
+    """Number of all-digit tokens of an id list that are too long for an id column."""
+    c = _col(c)
+    tokens = F.transform(F.split(c, ","), lambda t: trimmed(t))
+    return F.when(is_placeholder(c), F.lit(0)).otherwise(F.size(F.filter(tokens, lambda t: t.rlike("^[0-9]{19,}$"))))
+
+
 def parse_quantity(c, units: tuple[str, ...]) -> Column:
-    """Number with an optional known unit -> exact decimal, else null.
+    """Number with an optional known unit -> double of any size, else null.
 
     The trimmed, lower-cased text must be digits with an optional '.digits'
     part, optionally followed by spaces and one of ``units``. Anything else
@@ -81,7 +88,7 @@ def parse_quantity(c, units: tuple[str, ...]) -> Column:
     alternatives = "|".join(units)
     pattern = rf"^([0-9]+(\.[0-9]+)?) *({alternatives})?$"
     number = F.regexp_extract(text, pattern, 1)
-    return F.when(text.rlike(pattern), number.try_cast(QUANTITY_TYPE))
+    return F.when(text.rlike(pattern), number.cast("double"))
 
 
 def parse_timestamp(c) -> Column:

@@ -32,13 +32,9 @@ def round_half_up_ratio(numerator, denominator, digits: int = 2) -> Column:
     there is no double rounding. Null when either side is null or the
     denominator is 0.
     """
-    n = _col(numerator).cast("decimal(38,9)")
-    d = _col(denominator).cast("decimal(38,9)")
+    # 28 digits leave room for the factor and the sum, so Spark drops no decimals.
+    n = _col(numerator).cast("decimal(28,9)")
+    d = _col(denominator).cast("decimal(28,9)")
     k = 10 ** digits
-    q = int_div(n * F.lit(2 * k).cast("decimal(10,0)") + d, d * F.lit(2).cast("decimal(1,0)"))
+    q = int_div(n * F.lit(2 * k).cast("decimal(6,0)") + d, d * F.lit(2).cast("decimal(1,0)"))
     return F.when(d != 0, q.cast("double") / F.lit(float(k)))
-
-
-def round_half_up(value, digits: int = 2) -> Column:
-    """Half-up rounding of an exact decimal (Spark's decimal ``round``), as double."""
-    return F.round(_col(value), digits).cast("double")

@@ -1,30 +1,14 @@
-"""Approximate distinct counts that stay within a relative error bound.
-
-HyperLogLog++ has about ``rsd`` relative error for large groups, but on a
-group of a few dozen values a single register collision already moves the
-estimate by several percent. Groups whose estimate is below ``exact_below``
-are therefore recounted exactly; that second pass only reads rows of those
-small groups, and each of them has fewer than ``exact_below`` distinct values
-by construction (within the sketch's error), so no large group is ever
-collected.
-"""
+"""Approximate distinct counts from one mergeable sketch for each group."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Base-2 logarithm of a sketch's registers: an error of about 1%, far less in small groups.
+SKETCH_BITS = 14
+
 
-def approx_distinct_by(df: DataFrame, keys: list[Column], value: str, name: str,
-                       rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Distinct non-null ``value`` per ``keys`` (key columns must be aliased):
-    HyperLogLog++ for large groups, exact below ``exact_below``."""
-    grouped = df.select(*keys, F.col(value))
-    key_names = grouped.columns[:-1]
-    approx = grouped.groupBy(*key_names).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(*key_names)
-    exact = (grouped.join(small, key_names, "left_semi").where(F.col(value).isNotNull())
-             .select(*key_names, value).distinct()
-             .groupBy(*key_names).agg(F.count(F.lit(1)).alias("_exact")))
-    return (approx.join(exact, key_names, "left")
-            .select(*key_names, F.coalesce("_exact", "_approx").alias(name)))
+def approx_distinct_by(df: DataFrame, keys: list[Column], value: str, name: str) -> DataFrame:
+    """Distinct non-null ``value`` per ``keys`` (key columns must be aliased)."""
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))).alias(name))

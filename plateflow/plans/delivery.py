@@ -23,8 +23,8 @@ SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 
 
 def exact(col: str):
-    """Exact decimal of a cleaned distance or duration."""
-    return F.col(col).cast(QUANTITY_TYPE)
+    """Exact decimal of a cleaned distance or duration; null from 10**18 on."""
+    return F.col(col).try_cast(QUANTITY_TYPE)
 
 
 def speed_kmh(distance, duration):

@@ -36,8 +36,8 @@ def clean_deliveries(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return deliveries.select(
         "order_id", "courier_id",
         parse_timestamp("pickup_time").alias("pickup_time"),
-        parse_quantity("distance", DISTANCE_UNITS).cast("double").alias("distance"),
-        parse_quantity("duration", DURATION_UNITS).cast("double").alias("duration"),
+        parse_quantity("distance", DISTANCE_UNITS).alias("distance"),
+        parse_quantity("duration", DURATION_UNITS).alias("duration"),
         null_if_placeholder("cancellation").alias("cancellation"), *keep)
 
 

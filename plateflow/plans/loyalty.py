@@ -74,6 +74,12 @@ def item_counts(purchases: DataFrame) -> DataFrame:
                       ["customer_id", "order_date", "product_id"])
 
 
+def _spread(counted: DataFrame) -> DataFrame:
+    """Counted rows dealt out by customer, date and product, so that expanding a
+    very frequent customer's rows is the work of many tasks."""
+    return counted.repartition("customer_id", "order_date", "product_id")
+
+
 def _on_customer_date(items: DataFrame, pick) -> DataFrame:
     """Counted rows on the date ``pick`` (min or max of order_date) selects per
     customer. The window runs over counted rows, at most days x products per
@@ -85,7 +91,7 @@ def _on_customer_date(items: DataFrame, pick) -> DataFrame:
 def opening_day_items_per_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu purchase each customer made on their own first purchase date."""
     first = _on_customer_date(item_counts(purchases), F.min)
-    return expand_counts(first.join(menu, "product_id").select("customer_id", "order_date", "product_name", "n"))
+    return expand_counts(_spread(first).join(menu, "product_id").select("customer_id", "order_date", "product_name", "n"))
 
 
 def first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def first_after_joining(purchases: DataFrame, menu: DataFrame, members: DataFram
     after = (item_counts(purchases).join(member_join_dates(members), "customer_id")
              .where(F.col("order_date") >= F.col("join_date")))
     first = _on_customer_date(after, F.min)
-    return expand_counts(first.join(menu, "product_id").select("customer_id", "order_date", "product_name", "n"))
+    return expand_counts(_spread(first).join(menu, "product_id").select("customer_id", "order_date", "product_name", "n"))
 
 
 def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -138,10 +144,10 @@ def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFram
 
 def spend_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Items and amount of each member's menu purchases strictly before enrolment."""
-    before = (menu_purchases(purchases, menu).join(member_join_dates(members), "customer_id")
+    before = (item_counts(purchases).join(menu, "product_id").join(member_join_dates(members), "customer_id")
               .where(F.col("order_date") < F.col("join_date")))
     return before.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_items"), F.sum(F.col("price").cast("bigint")).alias("amount"))
+        F.sum("n").alias("total_items"), F.sum(F.col("price").cast("bigint") * F.col("n")).alias("amount"))
 
 
 def _points(price, name, rate: int, multiplier: int, bonus_product: str, doubled=None):
@@ -163,8 +169,8 @@ def loyalty_points_all_customers(purchases: DataFrame, menu: DataFrame, rate: in
 def loyalty_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, rate: int = RATE,
                    multiplier: int = MULTIPLIER, bonus_product: str = BONUS_PRODUCT) -> DataFrame:
     """Points of members only, on all their menu purchases whatever the date."""
-    member_rows = purchases.join(member_join_dates(members), "customer_id", "left_semi")
-    return loyalty_points_all_customers(member_rows, menu, rate, multiplier, bonus_product)
+    points = loyalty_points_all_customers(purchases, menu, rate, multiplier, bonus_product)
+    return points.join(member_join_dates(members), "customer_id", "left_semi")
 
 
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
@@ -172,18 +178,19 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                  multiplier: int = MULTIPLIER, bonus_product: str = BONUS_PRODUCT) -> DataFrame:
     """Member points up to ``cutoff`` (inclusive); everything doubles on enrolment
     days 0 .. promo_days-1, the bonus dish doubles otherwise; no stacking."""
-    rows = (menu_purchases(purchases.where(F.col("order_date") <= F.lit(cutoff)), menu)
+    rows = (item_counts(purchases.where(F.col("order_date") <= F.lit(cutoff))).join(menu, "product_id")
             .join(member_join_dates(members), "customer_id"))
     in_promo = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     pts = _points(F.col("price"), F.col("product_name"), rate, multiplier, bonus_product, in_promo)
-    return rows.groupBy("customer_id").agg(F.sum(pts).alias("total_points"))
+    return rows.groupBy("customer_id").agg(F.sum(pts * F.col("n")).alias("total_points"))
 
 
 def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every menu purchase with price and 'Y' from the customer's enrolment date on, else 'N'."""
-    rows = menu_purchases(purchases, menu).join(member_join_dates(members), "customer_id", "left")
+    rows = item_counts(purchases).join(member_join_dates(members), "customer_id", "left")
     member = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
-    return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+    return expand_counts(_spread(rows).join(menu, "product_id").select(
+        "customer_id", "order_date", "product_name", "price", member.alias("member"), "n"))
 
 
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -204,8 +211,7 @@ def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
         "customer_id", "order_date", "product_id", "product_name", "price",
         F.when(is_member, "Y").otherwise("N").alias("member"),
         F.when(is_member, before + 1).cast("int").alias("ranking"), "n")
-    spread = ranked.repartition("customer_id", "order_date", "product_id")
-    return expand_counts(spread.select("customer_id", "order_date", "product_name", "price", "member",
+    return expand_counts(_spread(ranked).select("customer_id", "order_date", "product_name", "price", "member",
                                        "ranking", "n"))
 
 
@@ -260,11 +266,10 @@ def member_enrolment_check(members: DataFrame) -> DataFrame:
     return stats.where((F.col("member_rows") > 1) | (F.col("null_dates") > 0))
 
 
-def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per purchase day: HyperLogLog++ (about
-    1% error), recounted exactly on days with few customers."""
+def approx_distinct_customers_per_day(purchases: DataFrame) -> DataFrame:
+    """Approximate distinct customers per purchase day, by one sketch for each day."""
     dated = purchases.where(F.col("order_date").isNotNull())
-    return approx_distinct_by(dated, [F.col("order_date")], "customer_id", "customers", rsd)
+    return approx_distinct_by(dated, [F.col("order_date")], "customer_id", "customers")
 
 
 def member_visit_frequency(purchases: DataFrame, members: DataFrame) -> DataFrame:

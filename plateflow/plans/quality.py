@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions import is_placeholder, parse_id_list
-from plateflow.functions.cleaning import bad_tokens
+from plateflow.functions.cleaning import bad_tokens, long_id_tokens
 from plateflow.functions.numeric import int_div
 from plateflow.operators import count_rule_failures
 from plateflow.plans.delivery import exact
@@ -35,8 +35,10 @@ def order_line_checks(lines: DataFrame, products: DataFrame, ingredients: DataFr
         "bad_token": (bad_tokens("exclusions") > 0) | (bad_tokens("extras") > 0),
     }, "order_lines")
     combos = lines.groupBy("exclusions", "extras").agg(F.count(F.lit(1)).alias("n"))
+    # An id too long for the column is in no catalogue; null stands for it.
+    too_long = F.array_repeat(F.lit(None).cast("bigint"), long_id_tokens("exclusions") + long_id_tokens("extras"))
     ids = combos.select("exclusions", "extras", "n", F.explode(
-        F.concat(parse_id_list("exclusions"), parse_id_list("extras"))).alias("ingredient_id"))
+        F.concat(parse_id_list("exclusions"), parse_id_list("extras"), too_long)).alias("ingredient_id"))
     flagged = (_flag_membership(ids, "ingredient_id", ingredients, "ingredient_id", "_known")
                .groupBy("exclusions", "extras")
                .agg(F.max("n").alias("n"), F.count_if(F.col("_known").isNull()).alias("unknown")))
@@ -69,13 +71,12 @@ def delivery_checks(deliveries: DataFrame, lines: DataFrame, couriers: DataFrame
 
 
 def rating_checks(ratings: DataFrame) -> DataFrame:
-    per_order = (ratings.where(F.col("order_id").isNotNull()).groupBy("order_id")
-                 .agg(F.count(F.lit(1)).alias("_ratings_of_order")))
-    rows = ratings.join(per_order, "order_id", "left")
-    return count_rule_failures(rows, {
-        "invalid": ~is_valid_rating(),
-        "repeat_order": F.col("_ratings_of_order") > 1,
-    }, "ratings")
+    per_order = ratings.groupBy("order_id").agg(
+        F.count_if(~F.coalesce(is_valid_rating(), F.lit(False))).alias("invalid"), F.count(F.lit(1)).alias("n"))
+    repeated = F.when(F.col("order_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)
+    totals = per_order.agg(F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid"), F.coalesce(F.sum(repeated), F.lit(0)).alias("repeat_order"))
+    return totals.select(F.lit("ratings").alias("table_name"), F.explode(F.create_map(
+        F.lit("invalid"), "invalid", F.lit("repeat_order"), "repeat_order")).alias("check_name", "failing_rows"))
 
 
 def order_data_quality(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame, products: DataFrame,

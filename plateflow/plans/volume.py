@@ -89,10 +89,9 @@ def weekly_volume(lines: DataFrame, origin: dt.date = TRADING_ORIGIN, days: int
                                    F.count(F.lit(1)).alias("units"))
 
 
-def approx_orders_by_weekday(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders per day name: HyperLogLog++ (about 1%
-    error), recounted exactly for days with few orders; sorted by the name."""
-    days = approx_distinct_by(lines, [weekday_name("order_time").alias("day_of_week")], "order_id", "orders", rsd)
+def approx_orders_by_weekday(lines: DataFrame) -> DataFrame:
+    """Approximate distinct orders per day name, by one sketch for each; sorted by the name."""
+    days = approx_distinct_by(lines, [weekday_name("order_time").alias("day_of_week")], "order_id", "orders")
     return days.orderBy("day_of_week")
 
 

@@ -36,3 +36,20 @@ def test_best_per_group_matches_brute_force(spark):
         if k not in expected or rank > expected[k][0]:
             expected[k] = (rank, (score, i))
     assert got == {k: v for k, (_, v) in expected.items()}
+
+
+def test_quantities_of_any_size_and_exact_rounding(spark):
+    from plateflow.functions import DISTANCE_UNITS, parse_quantity, round_half_up_ratio
+    raw = spark.createDataFrame([("12345678901km",), ("1234567890123456789012",), ("16.734999999 km",), ("3.2 mi",)], "raw string")
+    parsed = raw.select(parse_quantity("raw", DISTANCE_UNITS).alias("km"))
+    assert [r.km for r in parsed.collect()] == [12345678901.0, 1234567890123456789012.0, 16.734999999, None]
+    mean = parsed.where("km < 20").select(round_half_up_ratio(F.sum(F.col("km").cast("decimal(27,9)")), F.count("km")))
+    assert mean.collect()[0][0] == 16.73
+
+
+def test_sketches_count_small_and_large_groups(spark):
+    from plateflow.operators import approx_distinct_by
+    sizes = [1, 2, 5, 20, 500, 20_000]
+    rows = spark.createDataFrame([(n,) for n in sizes], "n int").select("n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("value"))
+    counted = approx_distinct_by(rows.unionByName(rows), [F.col("n")], "value", "distinct").collect()
+    assert len(counted) == len(sizes) and all(abs(r.distinct - r.n) <= 0.05 * r.n for r in counted)
