@@ -17,7 +17,7 @@ from plateflow.functions import QUANTITY_TYPE, minutes_crossed, parse_id_list, r
 from plateflow.plans.delivery import exact, speed_kmh
 from plateflow.plans.kitchen import clean_deliveries, delivered, delivered_lines
 from plateflow.plans.ratings import valid_ratings
-from plateflow.sources import Feeds, stage_table
+from plateflow.sources import Feeds, append_table, is_staged, read_staged, stage_table, table_of
 
 PREMIUM_PRODUCT = 1
 PREMIUM_PRICE = 12
@@ -197,14 +197,28 @@ def run_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_extend_catalogue(spark: SparkSession, base: str) -> DataFrame:
-    """Stage the extended catalogues as the ``products`` and ``recipes`` tables.
+    """Append the new product to the stored ``products`` and ``recipes`` tables.
 
-    They are rebuilt from the feeds on every run and replace the previous
-    staged copies, so a rerun adds the new product exactly once.
+    The tables of a feed folder are created from its feeds once. A run appends
+    to what they hold then, so products appended earlier stay, and it appends
+    nothing when a product of that name is there.
     """
     t = Feeds(spark, base)
-    products, recipes = extend_catalogue(t.products, t.recipes, t.ingredients)
-    return catalogue_view(stage_table(products, "products"), stage_table(recipes, "recipes"))
+    products_name, recipes_name = table_of(base, "products"), table_of(base, "recipes")
+    for feed, name in ((t.products, products_name), (t.recipes, recipes_name)):
+        if not is_staged(spark, name):
+            stage_table(feed, name)
+    stored = read_staged(spark, products_name, t.products.schema)
+    recipes = read_staged(spark, recipes_name, t.recipes.schema)
+    extended, extended_recipes = extend_catalogue(stored, recipes, t.ingredients)
+    added = extended.join(stored, "product_id", "left_anti").collect()
+    if added:  # one row at most
+        ids = [r.product_id for r in added]
+        if not recipes.where(F.col("product_id").isin(ids)).head(1):  # else an earlier run stopped half-way
+            texts = extended_recipes.where(F.col("product_id").isin(ids)).collect()
+            append_table(spark.createDataFrame(texts, t.recipes.schema), recipes_name)
+        append_table(spark.createDataFrame(added, t.products.schema), products_name)
+    return catalogue_view(read_staged(spark, products_name, t.products.schema), read_staged(spark, recipes_name, t.recipes.schema))
 
 
 def run_product_attach_rate(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,8 @@ folder, so a rerun is idempotent and never touches anything else.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 STAGING_CONF = "plateflow.staging.dir"
@@ -25,15 +27,23 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{staging_root(spark)}/{name}"
 
 
-def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def table_of(folder: str, name: str) -> str:
+    """Name of a staged table that belongs to one feed folder."""
+    return f"{name}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def is_staged(spark: SparkSession, name: str) -> bool:
+    """Whether staged table ``name`` has been written completely."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{staging_path(spark, name)}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as staged table ``name`` (replacing a previous run) and
     return a DataFrame reading it back, which also cuts the lineage."""
     spark = df.sparkSession
     path = staging_path(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

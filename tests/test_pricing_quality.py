@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plateflow.plans import pricing, pricing_sql, quality, ratings
-from plateflow.sources import SCHEMAS, staging_path
+from plateflow.sources import append_table, Feeds, SCHEMAS, staging_path, table_of
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -44,6 +44,11 @@ def test_catalogue_rerun_adds_once(spark):
     first = pricing.run_extend_catalogue(spark, base).collect()
     second = pricing.run_extend_catalogue(spark, base).collect()
     assert sorted(first) == sorted(second)
+    # A made-up product that someone appended in between stays.
+    products = Feeds(spark, base).products
+    append_table(spark.createDataFrame([(900, "Seasonal")], products.schema), table_of(base, "products"))
+    third = pricing.run_extend_catalogue(spark, base).collect()
+    assert [r.product_name for r in third if r.product_id == 900] == ["Seasonal"] and len(third) == len(second) + 1
     assert sum(1 for r in second if r.product_name == "Supreme") == 1
 
 
