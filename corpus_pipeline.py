@@ -36,8 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("owner").distinct(), F.xxhash64(docs["text"]) == F.col("owner"), "left_anti")
+    return decontamination.drop_leaked(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,8 +20,10 @@ SIMILARITY = 0.8
 #: Bits in which similar windows may differ. Two windows at a similarity of
 #: 0.8 differ in 10 of 64 bits on average, and in over 20 once in 5,000 times.
 RADIUS = 20
-#: Most item shingles that are sent to every task; more are joined by shuffling.
-BROADCAST_ROWS = 500_000
+#: Most 64-bit hashes of items that are sent to every task; more are joined by shuffling.
+BROADCAST_HASHES = 2_000_000
+#: Tasks that share the copies of one text when findings go back to the rows.
+SHARES = 16
 
 
 def with_shingles(texts: DataFrame, *keep: str) -> DataFrame:
@@ -79,9 +81,9 @@ def shared_weight(a: Column, b: Column) -> Column:
     return F.coalesce(F.aggregate(F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(times(x, a), times(x, b))), F.lit(0))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """`df` as a broadcast side if its number of rows allows that."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def _small(df: DataFrame, hashes: int) -> DataFrame:
+    """`df` as a broadcast side if the number of hashes in it allows that."""
+    return F.broadcast(df) if hashes <= BROADCAST_HASHES else df
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -90,18 +92,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row for each text and item: owner (a hash of the text; join it
     to xxhash64(text)), item_id, start (the first word of the best window,
     from 0), n_words and similarity, at least SIMILARITY. Null and empty texts
-    hold nothing; items of fewer than SHINGLE words are too short to be found. Equal texts have one row between them.
+    hold nothing; items of fewer than SHINGLE words are too short to be found.
+    Equal texts have one row between them: map tasks reduce copies to one text
+    before the shuffle, and all later steps keep its partitioning.
     """
     items = with_shingles(benchmark, "item_id").select("item_id", F.size("shingles").alias("length"), F.col("shingles").alias("item"))
     places = items.select("length", F.posexplode_outer("item").alias("offset", "shingle")).filter("shingle is not null").distinct()
-    n_places, n_items = places.count(), items.count()
+    n_hashes = items.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
 
-    texts = docs.select(F.xxhash64("text").alias("owner"), "text")
+    texts = docs.groupBy(F.xxhash64("text").alias("owner")).agg(F.first("text").alias("text"))
     held = with_shingles(texts, "owner").select("owner", F.posexplode_outer("shingles").alias("at", "shingle"))
     starts = (
-        held.join(_small(places, n_places), "shingle")
+        held.join(_small(places, n_hashes), "shingle")
         .select("owner", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")
-        .groupBy("owner", F.pmod("owner", F.lit(2)).alias("half")).agg(F.collect_set(F.struct("start", "length")).alias("windows")).drop("half")
+        .groupBy("owner").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
     )
     windows = (
         with_shingles(texts.join(starts, "owner"), "owner", "windows").select("owner", "shingles", F.explode_outer("windows").alias("w"))
@@ -112,7 +116,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     indexed = indexed.select("item_id", "length", "item", "item_hash", "b.block", "b.bits")
     found = (
         windows.withColumn("b", F.explode_outer(blocks_of(F.col("hash")))).select("owner", "start", "length", "held", "hash", "b.block", "b.bits")
-        .join(_small(indexed, n_items * (RADIUS + 1)), ["length", "block", "bits"])
+        .join(_small(indexed, n_hashes * (RADIUS + 1)), ["length", "block", "bits"])
         .filter(F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS)
         .withColumn("shared", shared_weight(F.col("held"), F.col("item")))
         .withColumn("similarity", F.col("shared") / (F.size("held") + F.size("item") - F.col("shared"))).filter(F.col("similarity") >= SIMILARITY)
@@ -122,8 +126,28 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "owner", "item_id", (-F.col("best.start")).alias("start"), (F.col("best.length") + SHINGLE - 1).alias("n_words"), "best.similarity")
 
 
+def _shared_out(leaks: DataFrame) -> DataFrame:
+    """`leaks` once for each share of a text's copies."""
+    return leaks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
+
+def _share(docs: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(docs["doc_id"]), F.lit(SHARES)).cast("int")
+
+
+def list_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id of each row of `docs` that holds an item, with the columns of find_benchmark_items()."""
+    leaks = _shared_out(find_benchmark_items(docs.select("doc_id", "text"), benchmark))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("owner"), _share(docs).alias("share"))
+    return rows.join(leaks, ["owner", "share"]).drop("owner", "share")
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `docs` that hold no item of `benchmark`, unchanged."""
+    leaks = _shared_out(find_benchmark_items(docs.select("doc_id", "text"), benchmark).select("owner").distinct())
+    return docs.join(leaks, (F.xxhash64(docs["text"]) == leaks["owner"]) & (_share(docs) == leaks["share"]), "left_anti")
+
+
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its place."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.select("doc_id", F.xxhash64("text").alias("owner")).join(leaks, "owner").drop("owner")
+    return list_leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

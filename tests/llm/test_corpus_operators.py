@@ -153,6 +153,10 @@ def test_benchmark_items_are_found_in_place(spark, docs):
     benchmark = spark.createDataFrame([(1, " ".join(item[5:45]).upper()), (2, prose(99, 30)), (3, None), (4, "a b")], "item_id long, text string")
     found = decontamination.find_benchmark_items(docs.select("doc_id", "text"), benchmark).collect()
     assert sorted((r.item_id, r.start, r.n_words, r.similarity) for r in found) == [(1, 5, 40, 1.0), (1, 35, 40, 1.0)]
+    listed = decontamination.list_leaks(docs, benchmark).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, listed)) == [(3, 1), (3, 1), (4, 1)]
+    kept = decontamination.drop_leaked(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(r.row for r in kept.collect() if r.row is not None) == [0, 1, 2, 5, 6, 7, 8, 9, 10]
 
 
 def test_language_model_counts_and_beats_independent_words(spark):
