@@ -100,6 +100,15 @@ def delivery_speed(deliveries: DataFrame) -> DataFrame:
                        speed_kmh(exact("distance"), exact("duration")).alias("avg_speed"))
 
 
+def delivery_time_of_day(deliveries: DataFrame) -> DataFrame:
+    """Delivered orders per hour of pickup with the mean duration (minutes) and
+    mean speed (km/h); a zero duration counts as a duration but has no speed."""
+    done = delivered(clean_deliveries(deliveries)).where(F.col("pickup_time").isNotNull())
+    speed = F.when(F.col("duration") > 0, F.col("distance") * 60 / F.col("duration"))
+    return done.groupBy(F.hour("pickup_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.avg("duration").alias("avg_duration"), F.avg(speed).alias("avg_speed"))
+
+
 def _percent(part, whole):
     return int_div(part * 100, whole)
 
@@ -210,3 +219,7 @@ def run_courier_hourly_load(spark: SparkSession, base: str) -> DataFrame:
 
 def run_courier_idle_gaps(spark: SparkSession, base: str) -> DataFrame:
     return courier_idle_gaps(Feeds(spark, base).deliveries)
+
+
+def run_delivery_time_of_day(spark: SparkSession, base: str) -> DataFrame:
+    return delivery_time_of_day(Feeds(spark, base).deliveries)

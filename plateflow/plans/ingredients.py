@@ -24,7 +24,7 @@ from plateflow.plans.kitchen import (
     clean_order_lines, delivered_lines, number_order_lines, recipe_items_named,
 )
 from plateflow.plans.volume import TRADING_ORIGIN
-from plateflow.sources import Feeds
+from plateflow.sources import Feeds, table_of
 
 NUMBERED_COLUMNS = ["record_id", "order_id", "customer_id", "product_id", "exclusions", "extras", "order_time"]
 
@@ -249,12 +249,12 @@ def run_top_exclusion(spark: SparkSession, base: str) -> DataFrame:
 
 def run_line_labels(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return line_labels(number_order_lines(t.order_lines), t.products, t.ingredients)
+    return line_labels(number_order_lines(t.order_lines, table_of(base, "line_labels_ranged")), t.products, t.ingredients)
 
 
 def run_line_ingredients(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return line_ingredients(number_order_lines(t.order_lines), t.products, t.recipes, t.ingredients)
+    return line_ingredients(number_order_lines(t.order_lines, table_of(base, "line_ingredients_ranged")), t.products, t.recipes, t.ingredients)
 
 
 def run_ingredient_usage(spark: SparkSession, base: str) -> DataFrame:

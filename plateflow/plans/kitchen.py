@@ -16,7 +16,7 @@ from plateflow.functions import (
     DISTANCE_UNITS, DURATION_UNITS, null_if_placeholder, parse_id_list, parse_quantity, parse_timestamp,
 )
 from plateflow.operators import dense_number
-from plateflow.sources import Feeds, stage_table
+from plateflow.sources import Feeds, stage_table, table_of
 
 LINE_COLUMNS = ["order_id", "customer_id", "product_id", "exclusions", "extras", "order_time"]
 # Order that defines record numbers: time, then every raw column, nulls first.
@@ -64,12 +64,13 @@ def recipe_items_named(recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
         "product_id", "ingredient_id", "ingredient_name")
 
 
-def number_order_lines(lines: DataFrame) -> DataFrame:
+def number_order_lines(lines: DataFrame, stored_as: str | None = None) -> DataFrame:
     """Cleaned lines with a dense 1-based ``record_id`` in the order of
     ``RECORD_ORDER`` (raw values, nulls first), so identical lines get
-    distinct consecutive ids whatever the input partitioning."""
+    distinct consecutive ids whatever the input partitioning. ``stored_as`` names a
+    staged table for the step between, which each run replaces."""
     order = [F.col(c).asc_nulls_first() for c in RECORD_ORDER]
-    numbered = dense_number(lines.select(*LINE_COLUMNS), order, "record_id")
+    numbered = dense_number(lines.select(*LINE_COLUMNS), order, "record_id", stored_as=stored_as)
     return numbered.select(
         "record_id", "order_id", "customer_id", "product_id",
         null_if_placeholder("exclusions").alias("exclusions"),
@@ -89,11 +90,11 @@ def line_exclusions(numbered: DataFrame) -> DataFrame:
 # Jobs over a folder of feeds; each stages its result as a table.
 
 def run_clean_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    return stage_table(clean_order_lines(Feeds(spark, base).order_lines), "clean_order_lines")
+    return stage_table(clean_order_lines(Feeds(spark, base).order_lines), table_of(base, "clean_order_lines"))
 
 
 def run_clean_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    return stage_table(clean_deliveries(Feeds(spark, base).deliveries), "clean_deliveries")
+    return stage_table(clean_deliveries(Feeds(spark, base).deliveries), table_of(base, "clean_deliveries"))
 
 
 def run_recipe_items(spark: SparkSession, base: str) -> DataFrame:
@@ -102,18 +103,18 @@ def run_recipe_items(spark: SparkSession, base: str) -> DataFrame:
 
 def run_recipe_items_named(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return stage_table(recipe_items_named(t.recipes, t.ingredients), "recipe_items_named")
+    return stage_table(recipe_items_named(t.recipes, t.ingredients), table_of(base, "recipe_items_named"))
 
 
 def run_number_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    return stage_table(number_order_lines(Feeds(spark, base).order_lines), "number_order_lines")
+    return stage_table(number_order_lines(Feeds(spark, base).order_lines, table_of(base, "number_order_lines_ranged")), table_of(base, "number_order_lines"))
 
 
 def run_line_extras(spark: SparkSession, base: str) -> DataFrame:
-    numbered = number_order_lines(Feeds(spark, base).order_lines)
-    return stage_table(line_extras(numbered), "line_extras")
+    numbered = number_order_lines(Feeds(spark, base).order_lines, table_of(base, "line_extras_ranged"))
+    return stage_table(line_extras(numbered), table_of(base, "line_extras"))
 
 
 def run_line_exclusions(spark: SparkSession, base: str) -> DataFrame:
-    numbered = number_order_lines(Feeds(spark, base).order_lines)
-    return stage_table(line_exclusions(numbered), "line_exclusions")
+    numbered = number_order_lines(Feeds(spark, base).order_lines, table_of(base, "line_exclusions_ranged"))
+    return stage_table(line_exclusions(numbered), table_of(base, "line_exclusions"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions import round_half_up_ratio
 from plateflow.operators import approx_distinct_by, best_per_group, count_rows, expand_counts
-from plateflow.sources import Feeds, stage_table
+from plateflow.sources import Feeds, stage_table, table_of
 
 RATE = 10
 MULTIPLIER = 2
@@ -323,6 +323,20 @@ def lapsed_members(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 
 # Jobs over a folder of feeds.
 
+def member_visit_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member: visits (distinct purchase days) and mean spend per visit
+    before enrolment and from that day on; null spend for a period without visits.
+
+    Purchases are summed per customer and day before members are joined, so a
+    customer with very many purchases is one row a day there."""
+    per_day = (menu_purchases(purchases, menu).where(F.col("order_date").isNotNull()).groupBy("customer_id", "order_date")
+               .agg(F.coalesce(F.sum(F.col("price").cast("bigint")), F.lit(0)).alias("spend")))
+    before = F.col("order_date") < F.col("join_date")
+    return per_day.join(member_join_dates(members), "customer_id").groupBy("customer_id").agg(
+        F.count_if(before).alias("visits_before"), F.count_if(~before).alias("visits_after"),
+        F.avg(F.when(before, F.col("spend"))).alias("spend_before"), F.avg(F.when(~before, F.col("spend"))).alias("spend_after"))
+
+
 def run_customer_spend(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return customer_spend(t.purchases, t.menu)
@@ -389,7 +403,7 @@ def run_promo_points(spark: SparkSession, base: str) -> DataFrame:
 
 def run_membership_ledger(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return stage_table(membership_ledger(t.purchases, t.menu, t.members), "membership_ledger")
+    return stage_table(membership_ledger(t.purchases, t.menu, t.members), table_of(base, "membership_ledger"))
 
 
 def run_member_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -399,7 +413,7 @@ def run_member_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_loyalty_summary(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return stage_table(customer_loyalty_summary(t.purchases, t.menu, t.members), "customer_loyalty_summary")
+    return stage_table(customer_loyalty_summary(t.purchases, t.menu, t.members), table_of(base, "customer_loyalty_summary"))
 
 
 def run_member_enrolment_check(spark: SparkSession, base: str) -> DataFrame:
@@ -418,3 +432,8 @@ def run_member_visit_frequency(spark: SparkSession, base: str) -> DataFrame:
 def run_lapsed_members(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return lapsed_members(t.purchases, t.menu, t.members)
+
+
+def run_member_visit_spend(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return member_visit_spend(t.purchases, t.menu, t.members)

@@ -32,33 +32,49 @@ def unit_price(product_id: Column, premium_product: int = PREMIUM_PRODUCT, premi
     return F.when(product_id == premium_product, F.lit(premium_price)).otherwise(F.lit(default_price))
 
 
-def priced_delivered_lines(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
-    """Delivered lines of catalogue products with their unit price."""
+def priced_delivered_lines(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
+                           prices: DataFrame | None = None) -> DataFrame:
+    """Delivered lines of catalogue products with their unit price.
+
+    ``prices`` (product_id, price; one row per product) overrides the default
+    price of the products it names."""
     known = delivered_lines(lines, deliveries).join(products.select("product_id"), "product_id", "left_semi")
-    return known.withColumn("price", unit_price(F.col("product_id")))
+    if prices is None:
+        return known.withColumn("price", unit_price(F.col("product_id")))
+    listed = prices.select("product_id", F.col("price").alias("listed_price"))
+    return (known.join(listed, "product_id", "left")
+            .withColumn("price", F.coalesce("listed_price", unit_price(F.col("product_id")))).drop("listed_price"))
 
 
-def revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
-    """Delivered revenue at fixed prices (null when no line counts)."""
-    return priced_delivered_lines(lines, deliveries, products).agg(
+def revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
+            prices: DataFrame | None = None) -> DataFrame:
+    """Delivered revenue (null when no line counts)."""
+    return priced_delivered_lines(lines, deliveries, products, prices).agg(
         F.sum("price").cast("bigint").alias("total_sales"))
 
 
 def revenue_with_extras(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
-                        ingredients: DataFrame, fee: int = EXTRA_FEE) -> DataFrame:
-    """Delivered revenue plus ``fee`` per known extra occurrence.
-
-    Each line is exploded into its extras (keeping lines without any); the
-    line price is counted on the first exploded row only, and each extra
-    found in the catalogue adds the fee, all in a single aggregate.
+                        ingredients: DataFrame, fee: int = EXTRA_FEE, prices: DataFrame | None = None,
+                        fees: DataFrame | None = None) -> DataFrame:
+    """Delivered revenue plus a fee per known extra occurrence.
+
+    The fee is ``fee``, or what ``fees`` (ingredient_id, fee; one row per
+    ingredient) says of an ingredient. Lines are counted per price and extras
+    text first, and only those combinations are exploded into their extras
+    (keeping those without any); the price is counted on the first exploded
+    row only.
     """
-    priced = priced_delivered_lines(lines, deliveries, products)
-    exploded = priced.select("price", F.posexplode_outer(parse_id_list("extras")).alias("pos", "ingredient_id"))
-    known = ingredients.select("ingredient_id", F.lit(True).alias("known"))
+    priced = (priced_delivered_lines(lines, deliveries, products, prices)
+              .groupBy("price", "extras").agg(F.count(F.lit(1)).alias("n")))
+    exploded = priced.select("price", "n", F.posexplode_outer(parse_id_list("extras")).alias("pos", "ingredient_id"))
+    known = ingredients.select("ingredient_id", F.lit(fee).alias("fee"))
+    if fees is not None:
+        known = known.join(fees.select("ingredient_id", F.col("fee").alias("own_fee")), "ingredient_id", "left").select(
+            "ingredient_id", F.coalesce("own_fee", "fee").alias("fee"))
     rows = exploded.join(known, "ingredient_id", "left")
     value = (F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("price")).otherwise(0)
-             + F.when(F.col("known"), fee).otherwise(0))
-    return rows.agg(F.sum(value).cast("bigint").alias("total_sales"))
+             + F.coalesce("fee", F.lit(0)))
+    return rows.agg(F.sum(value * F.col("n")).cast("bigint").alias("total_sales"))
 
 
 def net_margin(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
@@ -138,6 +154,22 @@ def catalogue_view(products: DataFrame, recipes: DataFrame) -> DataFrame:
     return products.join(recipes, "product_id", "left").select("product_id", "product_name", "toppings")
 
 
+def cancellation_losses(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+    """Cancelled orders per month of the order and reason, their share of all
+    orders of that month, and the sales lost at list prices."""
+    known = products.select("product_id", F.lit(True).alias("known")).distinct()
+    price = F.when(F.col("known"), unit_price(F.col("product_id"))).otherwise(0)
+    orders = (lines.where(F.col("order_id").isNotNull()).join(known, "product_id", "left").groupBy("order_id")
+              .agg(F.trunc(F.to_date(F.min("order_time")), "month").alias("order_month"), F.sum(price).alias("sales")))
+    per_month = orders.groupBy(F.col("order_month").alias("month")).agg(F.count(F.lit(1)).alias("all_orders"))
+    reason = F.lower(F.regexp_replace("cancellation", r"^\s+|\s+$", ""))
+    cancelled = clean_deliveries(deliveries).where(F.col("cancellation").isNotNull()).select("order_id", reason.alias("reason")).distinct()
+    lost = orders.join(cancelled, "order_id").groupBy("order_month", "reason").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sales").cast("bigint").alias("lost_sales"))
+    return lost.join(per_month, F.col("order_month").eqNullSafe(F.col("month"))).select(
+        "order_month", "reason", "orders", (F.col("orders") / F.col("all_orders")).alias("order_share"), "lost_sales")
+
+
 def run_revenue(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return revenue(t.order_lines, t.deliveries, t.products)
@@ -193,7 +225,7 @@ def run_customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def run_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return stage_table(delivery_report(t.ratings, t.order_lines, t.deliveries), "delivery_report")
+    return stage_table(delivery_report(t.ratings, t.order_lines, t.deliveries), table_of(base, "delivery_report"))
 
 
 def run_extend_catalogue(spark: SparkSession, base: str) -> DataFrame:
@@ -224,3 +256,8 @@ def run_extend_catalogue(spark: SparkSession, base: str) -> DataFrame:
 def run_product_attach_rate(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return product_attach_rate(t.order_lines, t.deliveries, t.products, t.ingredients)
+
+
+def run_cancellation_losses(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return cancellation_losses(t.order_lines, t.deliveries, t.products)

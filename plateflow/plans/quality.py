@@ -19,7 +19,7 @@ from plateflow.operators import count_rule_failures
 from plateflow.plans.delivery import exact
 from plateflow.plans.kitchen import clean_deliveries
 from plateflow.plans.ratings import courier_rating_summary, is_valid_rating
-from plateflow.sources import Feeds, stage_table
+from plateflow.sources import Feeds, stage_table, table_of
 
 
 def _flag_membership(df: DataFrame, key: str, catalogue: DataFrame, catalogue_key: str, flag: str) -> DataFrame:
@@ -49,10 +49,8 @@ def order_line_checks(lines: DataFrame, products: DataFrame, ingredients: DataFr
 
 
 def delivery_checks(deliveries: DataFrame, lines: DataFrame, couriers: DataFrame) -> DataFrame:
-    raw = deliveries.select("order_id", "courier_id", F.col("pickup_time").alias("raw_pickup"),
-                            F.col("distance").alias("raw_distance"), F.col("duration").alias("raw_duration"))
-    clean = clean_deliveries(deliveries).select("order_id", "pickup_time", "distance", "duration")
-    rows = raw.join(clean, "order_id")
+    raw = {"raw_pickup": F.col("pickup_time"), "raw_distance": F.col("distance"), "raw_duration": F.col("duration")}
+    rows = clean_deliveries(deliveries.withColumns(raw), keep=tuple(raw))
     rows = _flag_membership(rows, "courier_id", couriers, "courier_id", "_known_courier")
     rows = _flag_membership(rows, "order_id", lines, "order_id", "_has_lines")
 
@@ -109,9 +107,9 @@ def courier_scorecard(couriers: DataFrame, deliveries: DataFrame, ratings: DataF
 def run_order_data_quality(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     report = order_data_quality(t.order_lines, t.deliveries, t.ratings, t.products, t.ingredients, t.couriers)
-    return stage_table(report, "order_data_quality")
+    return stage_table(report, table_of(base, "order_data_quality"))
 
 
 def run_courier_scorecard(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
-    return stage_table(courier_scorecard(t.couriers, t.deliveries, t.ratings), "courier_scorecard")
+    return stage_table(courier_scorecard(t.couriers, t.deliveries, t.ratings), table_of(base, "courier_scorecard"))

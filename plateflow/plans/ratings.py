@@ -18,7 +18,7 @@ from plateflow.functions import period_number
 from plateflow.operators import flag_rules
 from plateflow.plans.kitchen import clean_deliveries
 from plateflow.plans.volume import TRADING_ORIGIN
-from plateflow.sources import Feeds, stage_table
+from plateflow.sources import Feeds, stage_table, table_of
 
 MAX_COMMENT_CHARS = 255
 RATING_COLUMNS = ["rating_id", "order_id", "courier_id", "customer_id", "rating", "comments"]
@@ -54,15 +54,16 @@ def flagged_ratings(ratings: DataFrame) -> DataFrame:
     return flag_rules(ratings.select(*RATING_COLUMNS), rating_rules())
 
 
-def load_ratings(ratings: DataFrame) -> DataFrame:
+def load_ratings(ratings: DataFrame, folder: str = "") -> DataFrame:
     """Validate, write the quarantine and the loaded ratings tables, return the loaded rows.
 
     Rows are flagged once and staged; both tables are then filtered from that
-    staged copy, so the feed is read a single time.
+    staged copy, so the feed is read a single time. The tables belong to the
+    feed folder ``folder``.
     """
-    flagged = stage_table(flagged_ratings(ratings), "ratings_flagged")
-    stage_table(flagged.where(F.size("broken_rules") > 0), "ratings_quarantine")
-    return stage_table(flagged.where(F.size("broken_rules") == 0).select(*RATING_COLUMNS), "ratings")
+    flagged = stage_table(flagged_ratings(ratings), table_of(folder, "ratings_flagged"))
+    stage_table(flagged.where(F.size("broken_rules") > 0), table_of(folder, "ratings_quarantine"))
+    return stage_table(flagged.where(F.size("broken_rules") == 0).select(*RATING_COLUMNS), table_of(folder, "ratings"))
 
 
 def courier_rating_summary(ratings: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def courier_rating_trend(ratings: DataFrame, deliveries: DataFrame, origin: dt.d
 
 
 def run_load_ratings(spark: SparkSession, base: str) -> DataFrame:
-    return load_ratings(Feeds(spark, base).ratings)
+    return load_ratings(Feeds(spark, base).ratings, base)
 
 
 def run_courier_rating_summary(spark: SparkSession, base: str) -> DataFrame:

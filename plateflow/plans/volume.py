@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions import period_number, round_half_up_ratio, weekday_name
@@ -20,6 +20,8 @@ from plateflow.sources import Feeds
 PRODUCT_COLUMNS = tuple(range(1, 9))
 TRADING_ORIGIN = dt.date(2020, 1, 1)
 REPEAT_DAYS = 30
+#: Parts of a customer's orders that are searched separately.
+ORDER_SHARES = 64
 
 
 def units_ordered(lines: DataFrame) -> DataFrame:
@@ -101,19 +103,19 @@ def repeat_order_rate(lines: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     timed no later than the first order's time plus ``days`` days), and their
     share in percent, rounded half up to two places.
 
-    Lines are reduced to one row per (customer, order) by a partial aggregate;
-    each customer's first time is joined back on customer_id. A customer with
-    a large share of orders makes that join skewed on one key, which adaptive
-    execution splits; no window holds a customer's whole history in one task.
-    Lines without a customer are left out.
+    Only a customer's two earliest orders matter. They are found per customer
+    and share of the orders first, so the orders of a customer with a large
+    part of all orders are never in one task. Lines without a customer are
+    left out.
     """
     orders = (lines.where(F.col("customer_id").isNotNull())
-              .groupBy("customer_id", "order_id").agg(F.min("order_time").alias("order_time")))
-    first = orders.groupBy("customer_id").agg(F.min("order_time").alias("first_time"))
-    soon = F.col("order_time") <= F.timestamp_add("DAY", F.lit(days), F.col("first_time"))
-    per_customer = (orders.join(first, "customer_id").groupBy("customer_id")
-                    .agg(F.min("first_time").alias("first_time"), F.count_if(soon).alias("soon")))
-    repeat = F.col("soon") >= 2
+              .groupBy("customer_id", "order_id").agg(F.min("order_time").alias("order_time"))
+              .withColumn("share", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_SHARES))))
+    place = F.row_number().over(Window.partitionBy("customer_id", "share").orderBy(F.col("order_time").asc_nulls_last()))
+    earliest = orders.withColumn("place", place).where("place <= 2")
+    per_customer = earliest.groupBy("customer_id").agg(F.array_sort(F.collect_list("order_time")).alias("times")).select(
+        F.get("times", F.lit(0)).alias("first_time"), F.get("times", F.lit(1)).alias("second_time"))
+    repeat = F.col("second_time") <= F.timestamp_add("DAY", F.lit(days), F.col("first_time"))
     return (per_customer.groupBy(F.trunc(F.to_date("first_time"), "month").alias("first_order_month"))
             .agg(F.count(F.lit(1)).alias("customers"), F.count_if(repeat).cast("bigint").alias("repeat_customers"))
             .withColumn("repeat_percentage",

@@ -3,23 +3,33 @@
 A staged table lives at ``<staging root>/<table name>``. The root is the
 session setting ``plateflow.staging.dir`` when present; otherwise a
 ``plateflow`` folder under ``spark.sql.warehouse.dir``, which on a cluster is
-the shared warehouse. Writing in overwrite mode replaces only that table's own
+the shared warehouse. Where a cluster session names neither, staging stops:
+Spark's default warehouse is a folder of each machine's own disk. Writing in overwrite mode replaces only that table's own
 folder, so a rerun is idempotent and never touches anything else.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 STAGING_CONF = "plateflow.staging.dir"
 
 
+def require_shared(folder: str, master: str) -> str:
+    """``folder``, unless it is the default warehouse of the working directory on a cluster."""
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    if not master.startswith("local") and folder.removeprefix("file:").replace("//", "/").startswith(default):
+        raise ValueError(f"Set {STAGING_CONF} or spark.sql.warehouse.dir to a folder that all machines share; {folder} is local to each.")
+    return folder
+
+
 def staging_root(spark: SparkSession) -> str:
     root = spark.conf.get(STAGING_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/plateflow"
+        root = require_shared(spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master).rstrip("/") + "/plateflow"
     return root.rstrip("/")
 
 

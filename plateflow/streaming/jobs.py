@@ -5,7 +5,8 @@ DataFrame functions as its batch counterpart and records its progress in a
 checkpoint, so a stop and restart neither loses nor repeats rows. By default
 a job processes everything available and stops (``availableNow``); pass
 another trigger, e.g. ``{"processingTime": "1 minute"}`` with ``wait=False``,
-to keep it running.
+to keep it running. A micro-batch takes all files that have arrived, or at
+most ``files_per_batch``.
 
 Keyed results (upserts, running counts) are written per micro-batch into a
 keyed change log and read back as the latest row per key; aggregations run in
@@ -49,22 +50,23 @@ def _keyed(stream: DataFrame, spark: SparkSession, job: str, base: str, keys: li
 
 
 def stream_clean_order_lines(spark: SparkSession, base: str, trigger: dict | None = None,
-                             wait: bool = True) -> DataFrame:
+                             wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Clean arriving order lines and append them to a Parquet table, exactly
     once through the file sink's commit log."""
     loc = stream_location(spark, "stream_clean_order_lines", base)
-    cleaned = clean_order_lines(feed_stream(spark, base, "order_lines"))
+    cleaned = clean_order_lines(feed_stream(spark, base, "order_lines", files_per_batch))
     _run(cleaned.writeStream.format("parquet").option("path", loc.data)
          .option("checkpointLocation", loc.checkpoint), trigger, wait)
     return read_or_empty(spark, loc.data, cleaned.schema)
 
 
 def stream_upsert_deliveries(spark: SparkSession, base: str, trigger: dict | None = None,
-                             wait: bool = True) -> DataFrame:
+                             wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Upsert cleaned delivery records on order_id: a later arrival (later
-    batch, or later row of the same file) replaces an earlier one."""
+    batch, later file of a batch, or later row of a file) replaces an earlier one."""
     loc = stream_location(spark, "stream_upsert_deliveries", base)
-    raw = feed_stream(spark, base, "deliveries").withColumn("_seq", F.col("_metadata.row_index"))
+    raw = feed_stream(spark, base, "deliveries", files_per_batch).withColumn("_seq", F.struct(
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"))
     arriving = clean_deliveries(raw, keep=("_seq",))
     target = StructType([f for f in arriving.schema.fields if f.name != "_seq"])
 
@@ -83,20 +85,20 @@ def hourly_units(lines: DataFrame) -> DataFrame:
 
 
 def stream_hourly_units(spark: SparkSession, base: str, trigger: dict | None = None,
-                        wait: bool = True) -> DataFrame:
+                        wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Hourly units kept current as lines stream in; late lines update their
     window however late they are (state holds every window)."""
-    counts = hourly_units(feed_stream(spark, base, "order_lines"))
+    counts = hourly_units(feed_stream(spark, base, "order_lines", files_per_batch))
     return _keyed(counts, spark, "stream_hourly_units", base, ["window_start"], trigger, wait)
 
 
 def stream_hourly_units_watermarked(spark: SparkSession, base: str, late_after: str = LATE_LINES_AFTER,
-                                    trigger: dict | None = None, wait: bool = True) -> DataFrame:
+                                    trigger: dict | None = None, wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Hourly units with a watermark: windows more than ``late_after`` behind
     the latest event time are closed and evicted from state, and lines that
     arrive for them afterwards are dropped. Watermarks need an instant, so
     the zone-free order time is read as UTC for the event clock."""
-    lines = (feed_stream(spark, base, "order_lines").withColumn("event_time", instant_of("order_time"))
+    lines = (feed_stream(spark, base, "order_lines", files_per_batch).withColumn("event_time", instant_of("order_time"))
              .withWatermark("event_time", late_after))
     w = F.window("event_time", "1 hour")
     counts = lines.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("units")).select(
@@ -105,31 +107,32 @@ def stream_hourly_units_watermarked(spark: SparkSession, base: str, late_after:
 
 
 def stream_courier_deliveries(spark: SparkSession, base: str, trigger: dict | None = None,
-                              wait: bool = True) -> DataFrame:
+                              wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Running count of delivered orders per courier."""
-    done = delivered(clean_deliveries(feed_stream(spark, base, "deliveries")))
+    done = delivered(clean_deliveries(feed_stream(spark, base, "deliveries", files_per_batch)))
     counts = done.groupBy("courier_id").agg(F.count(F.lit(1)).alias("orders"))
     return _keyed(counts, spark, "stream_courier_deliveries", base, ["courier_id"], trigger, wait)
 
 
 def stream_loyalty_points(spark: SparkSession, base: str, trigger: dict | None = None,
-                          wait: bool = True) -> DataFrame:
-    """Member points kept current as purchases stream in; menu and members are
-    static tables joined to each micro-batch."""
+                          wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
+    """Member points kept current as purchases stream in. Points are kept for all
+    customers and members are picked when the result is read, so no micro-batch
+    joins purchases to members, and who enrols later has all points."""
     t = Feeds(spark, base)
-    purchases = feed_stream(spark, base, "purchases")
-    member_rows = purchases.join(member_join_dates(t.members), "customer_id", "left_semi")
-    points = loyalty_points_all_customers(member_rows, t.menu)
-    return _keyed(points, spark, "stream_loyalty_points", base, ["customer_id"], trigger, wait)
+    purchases = feed_stream(spark, base, "purchases", files_per_batch)
+    points = loyalty_points_all_customers(purchases, t.menu)
+    current = _keyed(points, spark, "stream_loyalty_points", base, ["customer_id"], trigger, wait)
+    return current.join(member_join_dates(t.members), "customer_id", "left_semi")
 
 
 def stream_ratings_validation(spark: SparkSession, base: str, trigger: dict | None = None,
-                              wait: bool = True) -> DataFrame:
+                              wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Validate ratings as they arrive: valid rows go to the loaded table,
     the others to a quarantine table with the rules they break."""
     loc = stream_location(spark, "stream_ratings_validation", base)
     valid_path, quarantine_path = f"{loc.data}/valid", f"{loc.data}/quarantine"
-    flagged = flag_rules(feed_stream(spark, base, "ratings").select(*RATING_COLUMNS), rating_rules())
+    flagged = flag_rules(feed_stream(spark, base, "ratings", files_per_batch).select(*RATING_COLUMNS), rating_rules())
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -12,9 +12,10 @@ from plateflow.sources.staging import staging_path
 from plateflow.sources.tables import SCHEMAS
 
 
-def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream feed ``name`` from ``base_dir`` in arrival order, one file per
-    micro-batch, with its declared schema.
+def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream feed ``name`` from ``base_dir`` in arrival order with its
+    declared schema; a micro-batch takes all new files, or at most
+    ``files_per_batch``.
 
     The feed is matched by a glob on its file name with ``basePath`` set to
     the folder, so both a single Parquet file and a folder of arriving files
@@ -22,8 +23,10 @@ def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger
     """
     base = base_dir.rstrip("/")
     pattern = f"{base}/{name}.parque[t]"
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("basePath", base).parquet(pattern))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", base)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 @dataclass(frozen=True)
@@ -44,5 +47,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a sink folder; an empty result when no batch has written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

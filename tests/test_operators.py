@@ -1,10 +1,13 @@
 """Operators checked against brute force on small rows built here."""
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from plateflow.operators import best_per_group, count_rows, expand_counts
+from plateflow.sources.staging import require_shared
 
 
 def test_count_then_expand_is_an_exact_round_trip(spark):
@@ -47,6 +50,14 @@ def test_quantities_of_any_size_and_exact_rounding(spark):
     assert mean.collect()[0][0] == 16.73
 
 
+def test_default_warehouse_is_refused_on_a_cluster():
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    assert require_shared(default, "local[8]") == default
+    assert require_shared("hdfs://shared/warehouse", "yarn") == "hdfs://shared/warehouse"
+    with pytest.raises(ValueError, match="all machines share"):
+        require_shared(default, "yarn")
+
+
 def test_sketches_count_small_and_large_groups(spark):
     from plateflow.operators import approx_distinct_by
     sizes = [1, 2, 5, 20, 500, 20_000]

@@ -58,6 +58,6 @@ def test_quarantine_names_broken_rules(spark):
     df = spark.createDataFrame(rows, SCHEMAS["ratings"])
     loaded = ratings.load_ratings(df)
     assert sorted(r.rating_id for r in loaded.collect()) == [1, 3]
-    bad = spark.read.parquet(staging_path(spark, "ratings_quarantine")).collect()
+    bad = spark.read.parquet(staging_path(spark, table_of("", "ratings_quarantine"))).collect()
     assert len(bad) == 1 and set(bad[0].broken_rules) == {
         "order_id_not_null", "customer_id_not_null", "rating_between_1_and_5", "comments_at_most_255_chars"}

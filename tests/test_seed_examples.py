@@ -109,7 +109,7 @@ def kitchen_feeds(spark):
                                     SCHEMAS["recipes"])
     couriers = spark.createDataFrame([(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 8)),
                                       (4, D(2021, 1, 15))], SCHEMAS["couriers"])
-    # Made-up ratings, one per delivered order, with that order's courier and customer.
+    # The example's ratings, one per delivered order, with that order's courier and customer.
     rated = [(1, 1, 101, 5), (2, 1, 101, 4), (3, 1, 102, 5), (4, 2, 103, 3), (5, 3, 104, 4),
              (7, 2, 105, 5), (8, 2, 102, 4), (10, 1, 104, 5)]
     rates = spark.createDataFrame([(i, o, c, cu, r, None) for i, (o, c, cu, r) in enumerate(rated, start=1)],
@@ -276,3 +276,46 @@ def test_product_attach_rate(kitchen_feeds):
     # Delivered Meatlovers: 9 units, extras on order 5 (one) and order 10's second line (two);
     # Vegetarian: 3 units, one extra on order 7.
     assert got == {"Meatlovers": (9, 2, 22.22, 0.33), "Vegetarian": (3, 1, 33.33, 0.33)}
+
+
+def test_member_visit_spend(spark):
+    purchases = spark.createDataFrame(
+        [("a", D(2021, 1, 1), 1), ("a", D(2021, 1, 1), 2), ("a", D(2021, 1, 3), 1), ("a", D(2021, 1, 5), 2), ("a", None, 1),
+         ("b", D(2021, 1, 2), 3), ("c", D(2021, 1, 2), 1), ("b", D(2021, 1, 2), 9)], "customer_id string, order_date date, product_id long")
+    menu = spark.createDataFrame([(1, "x", 10), (2, "y", 15), (3, "z", None)], "product_id long, product_name string, price int")
+    members = spark.createDataFrame([("a", D(2021, 1, 5)), ("a", D(2021, 2, 5)), ("b", D(2021, 1, 1)), ("c", None)], "customer_id string, join_date date")
+    got = loyalty.member_visit_spend(purchases, menu, members).collect()
+    assert sorted(map(tuple, got)) == [("a", 2, 1, 17.5, 15.0), ("b", 0, 1, None, 0.0)]
+
+
+@pytest.fixture(scope="module")
+def few_orders(spark):
+    t = lambda month: T(2020, month, 2, 12)
+    lines = spark.createDataFrame(
+        [(1, 7, 1, None, "1, 2", t(1)), (1, 7, 99, None, None, t(1)), (2, 7, 2, None, "1,1", t(1)), (3, 8, 9, None, None, t(1)), (4, 8, 1, None, None, t(2))],
+        "order_id long, customer_id long, product_id long, exclusions string, extras string, order_time timestamp_ntz")
+    deliveries = spark.createDataFrame(
+        [(1, 5, "2020-01-02 12:10:00", "10km", "30 minutes", None), (2, 5, "null", None, None, "Customer Cancellation"), (3, 5, "2020-01-02 12:40:00", "5", "0", ""),
+         (4, None, None, None, None, " customer cancellation ")],
+        "order_id long, courier_id long, pickup_time string, distance string, duration string, cancellation string")
+    products = spark.createDataFrame([(1, "a"), (2, "b"), (9, "Supreme")], "product_id long, product_name string")
+    return lines, deliveries, products
+
+
+def test_cancellation_losses(few_orders):
+    got = sorted(map(tuple, pricing.cancellation_losses(*few_orders).collect()))
+    assert got == [(D(2020, 1, 1), "customer cancellation", 1, pytest.approx(1 / 3), 10), (D(2020, 2, 1), "customer cancellation", 1, 1.0, 12)]
+
+
+def test_delivery_time_of_day(few_orders):
+    assert [tuple(r) for r in delivery.delivery_time_of_day(few_orders[1]).collect()] == [(12, 2, 15.0, 20.0)]
+
+
+def test_listed_prices_and_fees(spark, few_orders):
+    prices = spark.createDataFrame([(9, 20)], "product_id long, price int")
+    fees = spark.createDataFrame([(2, 3)], "ingredient_id long, fee int")
+    ingredients = spark.createDataFrame([(1, "x"), (2, "y")], "ingredient_id long, ingredient_name string")
+    assert pricing.revenue(*few_orders).first().total_sales == 22
+    assert pricing.revenue(*few_orders, prices).first().total_sales == 32
+    assert pricing.revenue_with_extras(*few_orders, ingredients).first().total_sales == 24
+    assert pricing.revenue_with_extras(*few_orders, ingredients, prices=prices, fees=fees).first().total_sales == 36

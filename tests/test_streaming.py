@@ -4,7 +4,7 @@ rerun over the same source neither loses nor repeats rows."""
 import pytest
 
 from plateflow.plans import kitchen, loyalty, ratings, volume
-from plateflow.sources import Feeds
+from plateflow.sources import SCHEMAS, Feeds
 from plateflow.streaming import jobs
 from tests.conftest import data_dir
 
@@ -63,3 +63,18 @@ def test_hourly_units_matches_sql(spark, duck_cache, odd):
     from plateflow.streaming import jobs_sql
     from tests.compare import assert_matches_sql
     assert_matches_sql(jobs.stream_hourly_units(spark, odd), duck_cache(odd), jobs_sql.HOURLY_UNITS_SQL)
+
+
+def test_later_files_replace_deliveries_in_one_batch_and_after_a_restart(spark, tmp_path):
+    def arrive(*rows):
+        made = [(order, courier, "2020-01-02 12:10:00", "10km", "30", None) for order, courier in rows]
+        spark.createDataFrame(made, SCHEMAS["deliveries"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/deliveries.parquet")
+
+    def current():
+        return sorted((r.order_id, r.courier_id) for r in jobs.stream_upsert_deliveries(spark, str(tmp_path)).collect())
+
+    arrive((1, 10), (2, 10))
+    arrive((1, 11), (1, 12))
+    assert current() == [(1, 12), (2, 10)]
+    arrive((2, 13), (3, 13))
+    assert current() == [(1, 12), (2, 13), (3, 13)]
