@@ -16,10 +16,8 @@ from plateflow.llm.components import shared_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier accepts by the threshold of their language."""
-    model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True))
-    score = toxicity.toxicity_score(model)(F.col("text"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.select(*columns, score.alias("toxicity score")).filter(~F.coalesce(toxicity.is_toxic(model, F.col("toxicity score"), F.col("lang")), F.lit(False))).select(*columns)
+    judged = toxicity.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True), [F.col(f"`{c}`") for c in docs.columns])
+    return judged.filter(~F.coalesce("toxic", F.lit(False))).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ inflected and compound forms of a word resemble each other. Filters of several
 widths slide over the words' embeddings, the strongest answer of each filter in the text is
 kept, and a logistic layer turns those into a score. The network is trained in
 numpy on a bounded sample of labelled texts; scoring covers every word of every
-text. Thresholds for a yes-or-no decision are calibrated by language on labelled
-texts that the training did not see.
+text. Thresholds for a yes-or-no decision are calibrated by language on all
+labelled texts that the training did not see.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.llm.components import keep_lineage_short
 from plateflow.llm.words import Words
 
 #: A word's buckets are 16 bits each of one 64-bit number.
@@ -30,6 +32,8 @@ FILTERS = 8
 DIMENSION = 8
 #: Most labelled texts of each class that are used to fit the classifier.
 SAMPLE = 5000
+#: Steps in a unit of a score's log-odds, by which labelled texts are counted to set thresholds.
+STEPS = 100
 #: Most words that are scored in one go.
 CHUNK_WORDS = 200_000
 
@@ -177,37 +181,52 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: flo
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, languages: list[str | None], least: int = 20) -> dict[str | None, float]:
+def calibrate(
+    scores: np.ndarray, labels: np.ndarray, languages: list[str | None],
+    counts: np.ndarray | None = None, weights: np.ndarray | None = None, least: int = 20,
+) -> dict[str | None, float]:
     """The threshold with the best F1 by language; under None, that over all.
 
-    The middle between the two scores next to the cut is taken. A language
-    with fewer than `least` texts of a class has no threshold of its own.
+    An entry stands for `counts` texts of one score, label and language, which
+    weigh `weights` each; without them for one text that weighs 1. The middle
+    between the two scores next to the cut is taken. A language with fewer than
+    `least` texts of a class has no threshold of its own.
     """
+    labels, names = np.asarray(labels, float), np.array([str(x) for x in languages])
+    counts = np.ones(len(labels)) if counts is None else counts
+    mass = counts if weights is None else counts * weights
+
     def best(chosen: np.ndarray) -> float:
         order = np.argsort(-scores[chosen], kind="stable")
-        ranked, hits = scores[chosen][order], np.cumsum(labels[chosen][order])
-        f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(hits[-1], 1))
+        ranked, rejected = scores[chosen][order], np.cumsum(mass[chosen][order])
+        hits = np.cumsum((mass * labels)[chosen][order])
+        f1 = 2 * hits / (rejected + hits[-1])
         f1[:-1][ranked[:-1] == ranked[1:]] = -1
         k = int(f1.argmax())
         return float((ranked[k] + (ranked[k + 1] if k + 1 < len(ranked) else 0)) / 2)
 
-    labels, names = np.asarray(labels, float), np.array([str(x) for x in languages])
     if not len(labels) or len(set(labels.tolist())) < 2:
         return {None: 0.5}
     out: dict[str | None, float] = {None: best(np.ones(len(labels), bool))}
     for language in {x for x in languages if x is not None}:
         chosen = names == language
-        if min(labels[chosen].sum(), (1 - labels[chosen]).sum()) >= least:
+        if min((counts * labels)[chosen].sum(), (counts * (1 - labels))[chosen].sum()) >= least:
             out[language] = best(chosen)
     return out
 
 
+def _one_label(labels: DataFrame, learn_from: Column) -> DataFrame:
+    """(doc_id, toxic) of each labelled id; one with both labels is toxic."""
+    return labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & learn_from).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def sample_labels(labels: DataFrame, learn_from: Column, most: int = SAMPLE) -> DataFrame:
-    """At most `most` labelled doc_ids of each class, picked by a hash of the id.
+    """At most `most` labelled doc_ids of each class to fit on, picked by a hash of the id.
 
     Rows with a null id or label are left out; an id with both labels is toxic.
+    A fifth of the ids is never picked, so that some are left to calibrate on.
     """
-    one = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & learn_from).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    one = _one_label(labels, learn_from).filter(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(2)), F.lit(5)) != 0)
     by_hash = [F.xxhash64(F.col("doc_id"), F.lit(1)), F.col("doc_id")]
     toxic, clean = (one.filter(F.col("toxic") == x).orderBy(*by_hash).limit(most) for x in (1, 0))
     return toxic.unionByName(clean)
@@ -220,11 +239,11 @@ def _to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = SAMPLE) -> Classifier:
-    """Fits and calibrates a classifier on a bounded sample of `labels`.
+    """Fits a classifier on a bounded sample of `labels`; its thresholds are not set yet.
 
     `docs` has doc_id, text and lang, `labels` doc_id and toxic. `learn_from`
-    is a condition on doc_id. A fifth of the sample serves to calibrate only.
-    The sample has at most 2 * most small rows, so it is sent to every task.
+    is a condition on doc_id. The sample has at most 2 * most small rows, so it
+    is sent to every task.
     """
     chosen = F.broadcast(sample_labels(labels, learn_from, most))
     rows = (
@@ -234,13 +253,47 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = SA
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.words))
-    texts = [np.frombuffer(r.words, np.uint64) for r in rows]
-    toxic = np.array([r.toxic for r in rows], float)
-    held = np.arange(len(rows)) % 5 == 4
-    model = fit([t for t, h in zip(texts, held, strict=True) if not h], toxic[~held])
-    if held.any():
-        model.thresholds = calibrate(model.score([t for t, h in zip(texts, held, strict=True) if h]), toxic[held], [r.lang for r, h in zip(rows, held, strict=True) if h])
-    return model
+    return fit([np.frombuffer(r.words, np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
+
+
+def find_thresholds(scored: DataFrame, labels: DataFrame, learn_from: Column, most: int = SAMPLE) -> dict[str | None, float]:
+    """Thresholds by language from all of `labels` that `train` did not fit on.
+
+    `scored` has doc_id, lang and score; the other arguments are those of
+    `train`. Fitting takes a larger share of the rarer class, so the texts that
+    are left weigh as much as all labelled ones of their language and class.
+    Only counts by language, class and step of the score leave the tasks.
+    """
+    fitted = F.broadcast(sample_labels(labels, learn_from, most).select("doc_id", F.lit(True).alias("fitted")))
+    inside = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    step = F.round(F.ln(inside / (1 - inside)) * STEPS).cast("int")
+    counted = (
+        scored.select("doc_id", F.col("lang").cast("string").alias("lang"), step.alias("step"))
+        .join(_one_label(labels, learn_from), "doc_id").join(fitted, "doc_id", "left")
+        .groupBy("lang", "toxic", "step").agg(F.count("*").alias("all"), F.count_if(F.col("fitted").isNull()).alias("left"))
+        .collect()
+    )
+    every, left = Counter(), Counter()
+    for r in counted:
+        every[r.lang, r.toxic] += r["all"]
+        left[r.lang, r.toxic] += r.left
+    rows = [r for r in counted if r.left]
+    return calibrate(
+        1 / (1 + np.exp(-np.array([r.step for r in rows], float) / STEPS)), np.array([r.toxic for r in rows]), [r.lang for r in rows],
+        np.array([r.left for r in rows], float), np.array([every[r.lang, r.toxic] / left[r.lang, r.toxic] for r in rows]),
+    )
+
+
+def judge(docs: DataFrame, labels: DataFrame, learn_from: Column, keep: list[Column]) -> DataFrame:
+    """row (the columns `keep` of `docs` as a struct), score and toxic, the decision by the threshold of the text's language.
+
+    Thresholds need the scores of all labelled texts, so scores are stored and
+    each text is scored once.
+    """
+    model = train(docs, labels, learn_from)
+    scored = keep_lineage_short(docs.select(F.struct(*keep).alias("row"), "doc_id", "lang", toxicity_score(model)(F.col("text")).alias("score")))
+    model.thresholds = find_thresholds(scored, labels, learn_from)
+    return scored.select("row", "score", is_toxic(model, F.col("score"), F.col("lang")).alias("toxic"))
 
 
 def toxicity_score(model: Classifier) -> Callable[[Column], Column]:
@@ -272,6 +325,5 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = train(docs, labels, ~held_out)
-    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang", toxicity_score(model)(F.col("text")).alias("score"))
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), is_toxic(model, F.col("score"), F.col("lang")).alias("toxic"))
+    judged = judge(docs, labels, ~held_out, [F.col("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out")])
+    return judged.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")

@@ -182,6 +182,21 @@ def test_classifier_learns_marked_texts():
     assert toxicity.calibrate(np.array([0.9, 0.8, 0.2]), np.array([1, 1, 0]), ["en"] * 3) == {None: 0.5}
 
 
+def test_thresholds_fit_the_mix_of_all_labels(spark):
+    # 8% are toxic, of which less than half stand out; rejecting everything would suit a half-toxic sample best.
+    draw = random.Random(8)
+    rows = [(i, "en", int(i % 25 < 2), 0.9 + draw.random() / 20 if i % 50 < 1 or i % 100 == 26 else draw.random() / 2) for i in range(5000)]
+    scored = spark.createDataFrame([r[:2] + r[3:] for r in rows], "doc_id long, lang string, score double")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+
+    def f1(threshold):
+        return 2 * sum(r[2] for r in rows if r[3] >= threshold) / sum(r[2] + (r[3] >= threshold) for r in rows)
+
+    for most in (100, 300, 5000):
+        found = toxicity.find_thresholds(scored, labels, toxicity.F.lit(True), most)
+        assert f1(found["en"]) > 0.98 * max(f1(r[3]) for r in rows[::25] + rows[1::25])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
