@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host of a URL: what follows the scheme and any user, up to a port, path, query or fragment.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^:/?#\\\s]*)"
+
+
 def host_of(url: Column) -> Column:
-    """The host of a URL in lower case without a closing dot; null if it has none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    """The host of a URL in lower case without a closing dot; null if it has none.
+
+    Crawled URLs often break the strict syntax, so only the part with the host is read.
+    """
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), F.lit(""))
 
 
 def domains_above(host: Column) -> Column:

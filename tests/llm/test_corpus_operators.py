@@ -148,6 +148,22 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
          [("http://www.bad.example/a", day(2), "bad.example"), ("http://sub.bad.example", day(4), "sub.bad.example")])
 
 
+def test_hosts_of_urls_that_break_the_syntax(spark):
+    # Made-up URLs, most of them malformed on purpose.
+    hosts = {
+        "http://bad.example/a b|c?q=x y": "bad.example", "http://bad.example/x[1]": "bad.example", "https://bad.example/%zz": "bad.example",
+        "http://my_site.bad.example/": "my_site.bad.example", "http://M\u00fcnchen.example/a": "m\u00fcnchen.example",
+        "HTTP://user:p@ss@Bad.Example.:8080?u=a@b": "bad.example", "//bad.example#@c": "bad.example", " http://bad.example ": "bad.example",
+        "http://bad.example/@other.example": "bad.example", "http://[::1]:80/": "[::1]", "file:///a": None, "mailto:a@bad.example": None, "a/b//c": None, "": None,
+    }
+    urls = spark.createDataFrame([(x,) for x in [*hosts, None]], "url string")
+    assert dict(urls.select("url", url_filters.host_of(urls.url)).collect()) == hosts | {None: None}
+    day = datetime(2024, 1, 1)
+    entries = spark.createDataFrame([("bad.example", day, True), ("m\u00fcnchen.example", day, True)], "domain string, dated timestamp, listed boolean")
+    judged = url_filters.judge_captures(urls.withColumn("fetched_at", toxicity.F.lit(day)), entries)
+    assert judged.filter("listed").count() == 9
+
+
 def test_benchmark_items_are_found_in_place(spark, docs):
     item = prose(1, 50).split()
     benchmark = spark.createDataFrame([(1, " ".join(item[5:45]).upper()), (2, prose(99, 30)), (3, None), (4, "a b")], "item_id long, text string")
