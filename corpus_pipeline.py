@@ -38,9 +38,14 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix of sources takes, with the number of words it takes of each."""
+    """Documents that the mix of sources takes, with the number of words it takes of each.
+
+    To apply the mix, read a document times_in_full times, and then its first
+    words_in_part words.
+    """
     mixed = mixing.mix_sources(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return mixed.filter("taken > 0").select("row.*", F.col("taken").alias("words_taken"))
+    return mixed.filter("taken > 0").select(
+        "row.*", F.col("taken").alias("words_taken"), F.expr("taken div size").alias("times_in_full"), F.expr("taken % size").alias("words_in_part"))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from plateflow.llm import (
     components, decontamination, fingerprints, hidden_markov, jaccard, mixing, substrings, token_counts, toxicity, url_filters, warc,
 )
@@ -99,6 +100,19 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
 
 
+def test_written_mix_says_how_to_read_it(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read, repeats, parts = Counter(), 0, 0
+    for r in corpus_pipeline.mix_by_source(spark, docs, str(tmp_path)).collect():
+        words = r.text.split()
+        read[r.source] += len(words * r.times_in_full + words[: r.words_in_part])
+        repeats += r.times_in_full > 1
+        parts += 0 < r.words_in_part < len(words)
+    target = {r.row.source: r.target for r in mixing.mix_sources(docs, labels).collect()}
+    assert repeats and parts and all(abs(read[s] - target[s]) <= 1 for s in target)
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     page = "<p>WARC/1.1\r\n\r\nü</p>" * 9
     pages = [(3, "http://a.example/", page), (1, "http://b.example/x y", page), (2, None, None), (4, "http://c.example/", "short"), (5, "http://d.example/", "short")]
