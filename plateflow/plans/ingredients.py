@@ -53,8 +53,9 @@ def standard_ingredients(products: DataFrame, recipes: DataFrame, ingredients: D
 
 
 def _modifier_counts(lines: DataFrame, column: str, id_name: str, ingredients: DataFrame) -> DataFrame:
-    ids = clean_order_lines(lines).select(F.explode(parse_id_list(column)).alias(id_name))
-    counts = ids.groupBy(id_name).agg(F.count(F.lit(1)).alias("times"))
+    texts = lines.groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
+    ids = texts.select(F.explode(parse_id_list(column)).alias(id_name), "lines")
+    counts = ids.groupBy(id_name).agg(F.sum("lines").alias("times"))
     return counts.join(ingredients, counts[id_name] == ingredients["ingredient_id"]).select(
         id_name, "ingredient_name", "times")
 
@@ -140,13 +141,29 @@ def _bag(recipe: Column, mods: Column, exclusions: Column) -> Column:
     return F.concat(_empty_if_null(kept, extras), _empty_if_null(extras, kept))
 
 
-def _render_bag(bag: Column) -> Column:
-    """Sorted distinct names, '2x' before a name that occurs exactly twice."""
+def _render_bag(bag: Column, every_multiple: bool = False) -> Column:
+    """Sorted distinct names, '2x' before a name that occurs exactly twice, or,
+    with ``every_multiple``, its number before each one that occurs more than once."""
     names = F.array_sort(F.array_distinct(F.transform(bag, lambda b: F.struct(b["key"], b["name"]))))
-    items = F.transform(names, lambda n: F.when(
-        F.size(F.filter(bag, lambda b: b["name"] == n["name"])) == 2,
-        F.concat(F.lit("2x"), n["name"])).otherwise(n["name"]))
-    return F.array_join(items, ", ")
+
+    def item(name: Column) -> Column:
+        times = F.size(F.filter(bag, lambda b: b["name"] == name))
+        marked = times > 1 if every_multiple else times == 2
+        return F.when(marked, F.concat(times.cast("string"), F.lit("x"), name)).otherwise(name)
+
+    return F.array_join(F.transform(names, lambda n: item(n["name"])), ", ")
+
+
+def combination_lists(lines: DataFrame, products: DataFrame, recipes: DataFrame, ingredients: DataFrame,
+                      column: str, every_multiple: bool = False) -> DataFrame:
+    """Ingredient list ``column`` of each distinct modifier combination of cleaned
+    lines; those with an empty bag have no row."""
+    combos = (line_modifiers(_combinations(lines), ingredients).join(products, "product_id")
+              .join(recipe_lists(recipes, ingredients), "product_id", "left")
+              .withColumn("bag", _bag(F.col("recipe"), F.col("mods"), F.col("exclusions")))
+              .where(F.size("bag") > 0))
+    listed = F.concat(F.col("product_name"), F.lit(": "), _render_bag(F.col("bag"), every_multiple))
+    return combos.select(*COMBINATION, listed.alias(column))
 
 
 def line_ingredients(numbered: DataFrame, products: DataFrame, recipes: DataFrame,
@@ -154,25 +171,33 @@ def line_ingredients(numbered: DataFrame, products: DataFrame, recipes: DataFram
     """Full ingredient list of each line: 'Name: 2xBacon, Beef, ...'. Lists
     are built once per distinct modifier combination and attached to the
     lines; a line whose bag is empty has no row."""
-    combos = (line_modifiers(_combinations(numbered), ingredients).join(products, "product_id")
-              .join(recipe_lists(recipes, ingredients), "product_id", "left")
-              .withColumn("bag", _bag(F.col("recipe"), F.col("mods"), F.col("exclusions")))
-              .where(F.size("bag") > 0))
-    listed = F.concat(F.col("product_name"), F.lit(": "), _render_bag(F.col("bag")))
-    return _attach(numbered, combos.select(*COMBINATION, listed.alias("ingredient_list")), "ingredient_list")
+    return _attach(numbered, combination_lists(numbered, products, recipes, ingredients, "ingredient_list"), "ingredient_list")
+
+
+def order_tickets(lines: DataFrame, products: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """What the kitchen works from: each order's dishes with their full
+    ingredient lists, every multiple portion marked, and how many copies of
+    each. Lines that differ only in how their modifiers are written are the
+    same dish. Lines are counted per order and combination before the lists
+    are attached, so no text is shuffled per line."""
+    cleaned = clean_order_lines(lines)
+    counted = cleaned.groupBy("order_id", *COMBINATION).agg(F.count(F.lit(1)).alias("n"))
+    lists = combination_lists(cleaned, products, recipes, ingredients, "item", every_multiple=True)
+    side = lists.select(*[F.col(c).alias(f"_{c}") for c in COMBINATION], "item")
+    on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COMBINATION]
+    return counted.join(side, on).groupBy("order_id", "item").agg(F.sum("n").alias("copies"))
 
 
 def ingredient_usage(lines: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Recipe-entry score summed over all lines: 2 if the entry is
     also an extra, else 0 if excluded, else 1; sorted by total descending."""
-    clean = clean_order_lines(lines).select(
-        "product_id", parse_id_list("exclusions").alias("x"), parse_id_list("extras").alias("e"))
-    entries = clean.join(recipe_lists(recipes, ingredients), "product_id").select(
-        "x", "e", F.explode("recipe").alias("r"))
+    combos = clean_order_lines(lines).groupBy(*COMBINATION).agg(F.count(F.lit(1)).alias("lines"))
+    entries = combos.join(recipe_lists(recipes, ingredients), "product_id").select(
+        parse_id_list("exclusions").alias("x"), parse_id_list("extras").alias("e"), "lines", F.explode("recipe").alias("r"))
     score = (F.when(F.array_contains("e", F.col("r.id")), 2)
              .when(F.array_contains("x", F.col("r.id")), 0).otherwise(1))
     return (entries.groupBy(F.col("r.name").alias("ingredient_name"))
-            .agg(F.sum(score).cast("bigint").alias("total_times")).orderBy(F.desc("total_times")))
+            .agg(F.sum(score * F.col("lines")).cast("bigint").alias("total_times")).orderBy(F.desc("total_times")))
 
 
 def _delivered_bag(keyed: DataFrame, carry: list[str], recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -257,6 +282,11 @@ def run_line_ingredients(spark: SparkSession, base: str) -> DataFrame:
     return line_ingredients(number_order_lines(t.order_lines, table_of(base, "line_ingredients_ranged")), t.products, t.recipes, t.ingredients)
 
 
+def run_order_tickets(spark: SparkSession, base: str) -> DataFrame:
+    t = Feeds(spark, base)
+    return order_tickets(t.order_lines, t.products, t.recipes, t.ingredients)
+
+
 def run_ingredient_usage(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return ingredient_usage(t.order_lines, t.recipes, t.ingredients)

@@ -62,6 +62,22 @@ SELECT n.*, p.product_name || ': ' || l.items AS ingredient_list
 FROM n JOIN products p ON p.product_id = n.product_id JOIN lists l ON l.record_id = n.record_id
 """
 
+ORDER_TICKETS_SQL = f"""
+WITH n AS ({NUMBER_ORDER_LINES_SQL}),
+bag AS (
+  SELECT n.record_id, r.ingredient_name FROM n JOIN ({RECIPE_ITEMS_NAMED_SQL}) r ON r.product_id = n.product_id
+  WHERE NOT list_contains({id_list('n.exclusions')}, r.ingredient_id)
+  UNION ALL
+  SELECT u.record_id, i.ingredient_name
+  FROM (SELECT record_id, UNNEST({id_list('extras')}) AS id FROM n) u JOIN ingredients i ON i.ingredient_id = u.id),
+counted AS (SELECT record_id, ingredient_name, COUNT(*) AS c FROM bag GROUP BY record_id, ingredient_name),
+lists AS (
+  SELECT record_id, string_agg(CASE WHEN c > 1 THEN c || 'x' || ingredient_name ELSE ingredient_name END, ', ' {_SORTED}) AS items
+  FROM counted GROUP BY record_id)
+SELECT n.order_id, p.product_name || ': ' || l.items AS item, COUNT(*) AS copies
+FROM n JOIN products p ON p.product_id = n.product_id JOIN lists l ON l.record_id = n.record_id GROUP BY 1, 2
+"""
+
 INGREDIENT_USAGE_SQL = f"""
 SELECT r.ingredient_name,
        CAST(SUM(CASE WHEN list_contains({id_list('l.extras')}, r.ingredient_id) THEN 2

@@ -151,3 +151,9 @@ SELECT p.product_id, p.product_name, s.units, s.units_with_extras,
        {half_up('s.extras', 's.units')} AS extras_per_unit
 FROM s JOIN products p ON p.product_id = s.product_id
 """
+
+RECONCILED_RATINGS_SQL = f"""
+SELECT r.order_id, r.rating_id, d.courier_id, r.rating, d.courier_id IS DISTINCT FROM r.courier_id AS corrected
+FROM {VALID_RATINGS} r JOIN {DELIVERED} d ON d.order_id = r.order_id WHERE r.rating IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY r.order_id ORDER BY r.rating_id DESC) = 1
+"""

@@ -86,6 +86,42 @@ def courier_rating_trend(ratings: DataFrame, deliveries: DataFrame, origin: dt.d
         F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"))
 
 
+# A word starts at a letter or decimal digit and runs on through combining marks.
+WORD = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
+
+
+def comment_words(ratings: DataFrame) -> DataFrame:
+    """Words of rating comments, in how many comments each occurs and the mean
+    rating given there. Words are lower-cased and otherwise compared exactly; a
+    word counts once per comment. Each comment becomes its distinct words
+    before the shuffle, and frequent words are added up on the map side."""
+    said = valid_ratings(ratings).where(F.col("rating").isNotNull() & F.col("comments").isNotNull())
+    words = F.array_distinct(F.regexp_extract_all(F.lower("comments"), F.lit(WORD), F.lit(0)))
+    return said.select(F.explode(words).alias("word"), "rating").groupBy("word").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+
+
+def judged_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every rating with the courier who carried its order and, unless it is the
+    one that counts for the order, the reason why it is set aside."""
+    carried = clean_deliveries(deliveries).select(
+        "order_id", F.col("courier_id").alias("carried_by"), F.col("cancellation").isNotNull().alias("cancelled"))
+    rows = ratings.select(*RATING_COLUMNS).withColumn("valid", is_valid_rating()).join(carried, "order_id", "left")
+    reason = (F.when(~F.col("valid"), "invalid").when(F.col("rating").isNull(), "no rating given")
+              .when(F.col("cancelled").isNull(), "order unknown").when(F.col("cancelled"), "order cancelled"))
+    rows = rows.withColumn("reason", reason).drop("valid", "cancelled")
+    last = rows.where(F.col("reason").isNull()).groupBy("order_id").agg(F.max("rating_id").alias("last_id"))
+    replaced = F.when(F.col("reason").isNull() & (F.col("rating_id") < F.col("last_id")), "replaced by a later one")
+    return rows.join(last, "order_id", "left").withColumn("reason", F.coalesce("reason", replaced)).drop("last_id")
+
+
+def reconciled_ratings(judged: DataFrame) -> DataFrame:
+    """The one rating that counts for each delivered order, credited to the courier who carried it."""
+    return judged.where(F.col("reason").isNull()).select(
+        "order_id", "rating_id", F.col("carried_by").alias("courier_id"), "rating",
+        (~F.col("courier_id").eqNullSafe(F.col("carried_by"))).alias("corrected"))
+
+
 def run_load_ratings(spark: SparkSession, base: str) -> DataFrame:
     return load_ratings(Feeds(spark, base).ratings, base)
 
@@ -97,3 +133,15 @@ def run_courier_rating_summary(spark: SparkSession, base: str) -> DataFrame:
 def run_courier_rating_trend(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return courier_rating_trend(t.ratings, t.deliveries)
+
+
+def run_comment_words(spark: SparkSession, base: str) -> DataFrame:
+    return comment_words(Feeds(spark, base).ratings)
+
+
+def run_reconciled_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings that count; all others go to the table ``ratings_set_aside`` with the reason."""
+    t = Feeds(spark, base)
+    judged = stage_table(judged_ratings(t.ratings, t.deliveries), table_of(base, "ratings_judged"))
+    stage_table(judged.where(F.col("reason").isNotNull()), table_of(base, "ratings_set_aside"))
+    return reconciled_ratings(judged)
