@@ -22,14 +22,27 @@ from plateflow.sources import Feeds
 SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 
 
+# Sums and quotients up to here are rounded on exact decimals. Only unreadable
+# feed values lie beyond; they still count, on doubles.
+LARGEST_EXACT = 1e15
+
+
 def exact(col: str):
     """Exact decimal of a cleaned distance or duration; null from 10**18 on."""
     return F.col(col).try_cast(QUANTITY_TYPE)
 
 
-def speed_kmh(distance, duration):
+def speed_fits(distance: str, duration: str):
+    """Whether a speed can be worked out on exact decimals."""
+    rough = F.try_divide(F.col(distance) * 60, F.col(duration))
+    return (rough < LARGEST_EXACT / 100) & (F.col(distance) < LARGEST_EXACT) & F.col(duration).between(1e-6, LARGEST_EXACT)
+
+
+def speed_kmh(distance: str, duration: str):
     """distance x 60 / duration rounded to 2 places, null for 0 or missing duration."""
-    return round_half_up_ratio(distance * F.lit(60), duration, 2)
+    fits = speed_fits(distance, duration)
+    ratio = round_half_up_ratio(F.when(fits, exact(distance)) * F.lit(60), F.when(fits, exact(duration)), 2)
+    return F.coalesce(ratio, F.round(F.try_divide(F.col(distance) * 60, F.col(duration)), 2))
 
 
 def signup_cohorts(couriers: DataFrame, origin: dt.date = SIGNUP_ORIGIN, days: int = 7) -> DataFrame:
@@ -83,8 +96,10 @@ def prep_time_by_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def customer_distance(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean distance per customer over delivered lines, exact, 2 places half-up."""
     rows = _delivered_with_lines(lines, deliveries)
-    return rows.groupBy("customer_id").agg(
-        round_half_up_ratio(F.sum(exact("distance")), F.count("distance"), 2).alias("avg_distance"))
+    totals = rows.groupBy("customer_id").agg(
+        F.sum(exact("distance")).alias("km"), F.sum("distance").alias("rough"), F.count("distance").alias("n"))
+    mean = round_half_up_ratio(F.when(F.col("rough") < LARGEST_EXACT, F.col("km")), "n", 2)
+    return totals.select("customer_id", F.coalesce(mean, F.round(F.try_divide("rough", "n"), 2)).alias("avg_distance"))
 
 
 def duration_spread(deliveries: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ def delivery_speed(deliveries: DataFrame) -> DataFrame:
     """km/h of each delivered order, 2 places half-up; null for a 0 or missing duration."""
     done = delivered(clean_deliveries(deliveries))
     return done.select("courier_id", "order_id", "distance",
-                       speed_kmh(exact("distance"), exact("duration")).alias("avg_speed"))
+                       speed_kmh("distance", "duration").alias("avg_speed"))
 
 
 def delivery_time_of_day(deliveries: DataFrame) -> DataFrame:

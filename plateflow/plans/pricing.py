@@ -10,11 +10,11 @@ plan pairs rows with a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions import QUANTITY_TYPE, minutes_crossed, parse_id_list, round_half_up_ratio
-from plateflow.plans.delivery import exact, speed_kmh
+from plateflow.functions import minutes_crossed, parse_id_list, round_half_up_ratio
+from plateflow.plans.delivery import LARGEST_EXACT, exact, speed_kmh
 from plateflow.plans.kitchen import clean_deliveries, delivered, delivered_lines
 from plateflow.plans.ratings import valid_ratings
 from plateflow.sources import Feeds, append_table, is_staged, read_staged, stage_table, table_of
@@ -82,14 +82,17 @@ def net_margin(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
     """Delivered revenue, courier pay of ``cost_per_km`` per delivered km
     (exact, 2 places half-up) and what is left over."""
     income = priced_delivered_lines(lines, deliveries, products).select(
-        F.col("price").cast("bigint").alias("price"), F.lit(None).cast(QUANTITY_TYPE).alias("km"))
+        F.col("price").cast("bigint").alias("price"), F.lit(None).cast("double").alias("km"))
     km = delivered(clean_deliveries(deliveries)).select(
-        F.lit(None).cast("bigint").alias("price"), exact("distance").alias("km"))
-    totals = income.unionByName(km).agg(F.sum("price").alias("total_revenue"), F.sum("km").alias("total_km"))
-    cost = F.round(F.col("total_km") * F.lit(cost_per_km).cast("decimal(10,4)"), 2)
+        F.lit(None).cast("bigint").alias("price"), F.col("distance").alias("km"))
+    totals = income.unionByName(km).agg(
+        F.sum("price").alias("total_revenue"), F.sum(exact("km")).alias("total_km"), F.sum("km").alias("rough_km"))
+    fits = F.col("rough_km") < LARGEST_EXACT
+    cost = F.round(F.when(fits, F.col("total_km")).cast("decimal(25,9)") * F.lit(cost_per_km).cast("decimal(10,4)"), 2)
+    rough = F.round(F.col("rough_km") * float(cost_per_km), 2)
     return totals.select(
-        "total_revenue", cost.cast("double").alias("courier_cost"),
-        (F.col("total_revenue") - cost).cast("double").alias("left_over"))
+        "total_revenue", F.coalesce(cost.cast("double"), rough).alias("courier_cost"),
+        F.coalesce((F.col("total_revenue") - cost).cast("double"), F.col("total_revenue") - rough).alias("left_over"))
 
 
 def daily_revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def delivery_report(ratings: DataFrame, lines: DataFrame, deliveries: DataFrame)
     return rows.select(
         "rating_id", "customer_id", "order_id", "courier_id", "rating", "order_time", "pickup_time",
         minutes_crossed("order_time", "pickup_time").alias("pickup_minutes"), "duration",
-        speed_kmh(exact("distance"), exact("duration")).alias("avg_speed"), "units")
+        speed_kmh("distance", "duration").alias("avg_speed"), "units")
 
 
 def extend_catalogue(products: DataFrame, recipes: DataFrame, ingredients: DataFrame,
@@ -170,6 +173,36 @@ def cancellation_losses(lines: DataFrame, deliveries: DataFrame, products: DataF
         "order_month", "reason", "orders", (F.col("orders") / F.col("all_orders")).alias("order_share"), "lost_sales")
 
 
+def price_periods(price_list: DataFrame) -> DataFrame:
+    """When each price holds: from ``valid_from`` until before ``valid_to``, the
+    dish's next date, or without end (null).
+
+    ``price_list`` has product_name, valid_from and price. Of several prices for
+    one dish and date the highest holds; rows without a date or dish are left out.
+    """
+    dated = price_list.where(F.col("valid_from").isNotNull() & F.col("product_name").isNotNull())
+    prices = dated.groupBy("product_name", "valid_from").agg(F.max("price").alias("price"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_name").orderBy("valid_from"))
+    return prices.withColumn("valid_to", following)
+
+
+def sales_at_day_price(purchases: DataFrame, menu: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Units and revenue of each dish per price period, at the price of the day of sale.
+
+    Purchases are counted per dish and day first, so the as-of join compares at
+    most one row per dish and day with the dish's periods. Sales before a
+    dish's first price form a row without date, price and revenue.
+    """
+    sold = (purchases.where(F.col("order_date").isNotNull()).groupBy("product_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+            .join(menu.select("product_id", "product_name"), "product_id")
+            .groupBy("product_name", "order_date").agg(F.sum("n").alias("n")))
+    periods = price_periods(price_list).withColumnRenamed("product_name", "dish")
+    in_force = ((F.col("product_name") == F.col("dish")) & (F.col("order_date") >= F.col("valid_from"))
+                & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
+    return (sold.join(periods, in_force, "left").groupBy("product_name", "valid_from", "price").agg(F.sum("n").alias("units"))
+            .select("product_name", "valid_from", "price", "units", (F.col("units") * F.col("price")).alias("revenue")))
+
+
 def run_revenue(spark: SparkSession, base: str) -> DataFrame:
     t = Feeds(spark, base)
     return revenue(t.order_lines, t.deliveries, t.products)
@@ -231,9 +264,11 @@ def run_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 def run_extend_catalogue(spark: SparkSession, base: str) -> DataFrame:
     """Append the new product to the stored ``products`` and ``recipes`` tables.
 
-    The tables of a feed folder are created from its feeds once. A run appends
-    to what they hold then, so products appended earlier stay, and it appends
-    nothing when a product of that name is there.
+    The tables of a feed folder are created from its feeds once. Each run first
+    appends what the feeds have gained since, then the new product, unless one
+    of that name is there. So products appended earlier stay. A stored id is
+    never given away: feed rows that name another product under it go to the
+    table ``products_conflicting``.
     """
     t = Feeds(spark, base)
     products_name, recipes_name = table_of(base, "products"), table_of(base, "recipes")
@@ -241,6 +276,15 @@ def run_extend_catalogue(spark: SparkSession, base: str) -> DataFrame:
         if not is_staged(spark, name):
             stage_table(feed, name)
     stored = read_staged(spark, products_name, t.products.schema)
+    named = stored.select("product_id", F.col("product_name").alias("stored_name"))
+    conflicting = stage_table(
+        t.products.join(named, "product_id").where("product_name <> stored_name"), table_of(base, "products_conflicting"))
+    recipes = read_staged(spark, recipes_name, t.recipes.schema)
+    for feed, kept, name in ((t.recipes, recipes, recipes_name), (t.products, stored, products_name)):
+        gained = feed.join(kept, "product_id", "left_anti").join(conflicting, "product_id", "left_anti")
+        if gained.head(1):
+            append_table(gained.select(*feed.columns), name)
+    stored = read_staged(spark, products_name, t.products.schema)
     recipes = read_staged(spark, recipes_name, t.recipes.schema)
     extended, extended_recipes = extend_catalogue(stored, recipes, t.ingredients)
     added = extended.join(stored, "product_id", "left_anti").collect()

@@ -16,7 +16,7 @@ from plateflow.functions import is_placeholder, parse_id_list
 from plateflow.functions.cleaning import bad_tokens, long_id_tokens
 from plateflow.functions.numeric import int_div
 from plateflow.operators import count_rule_failures
-from plateflow.plans.delivery import exact
+from plateflow.plans.delivery import exact, speed_fits
 from plateflow.plans.kitchen import clean_deliveries
 from plateflow.plans.ratings import courier_rating_summary, is_valid_rating
 from plateflow.sources import Feeds, stage_table, table_of
@@ -91,12 +91,14 @@ def courier_scorecard(couriers: DataFrame, deliveries: DataFrame, ratings: DataF
     clean = clean_deliveries(deliveries)
     done = F.col("cancellation").isNull()
     moving = done & F.col("distance").isNotNull() & (F.col("duration") > 0)
-    speed = F.when(moving, exact("distance") * 60 / exact("duration"))
+    speed = F.when(moving & speed_fits("distance", "duration"), exact("distance") * 60 / exact("duration"))
+    rough = F.when(moving, F.col("distance") * 60 / F.col("duration"))
     stats = clean.groupBy("courier_id").agg(
         F.count_if(done).alias("delivered_orders"),
         int_div(F.count("distance") * 100, F.count(F.lit(1))).alias("success_percentage"),
         int_div(F.count_if(done) * 100, F.count(F.lit(1))).alias("completion_percentage"),
-        F.round(F.avg(speed), 2).cast("double").alias("avg_speed"))
+        # One unreadable speed takes the whole mean to doubles.
+        F.when(F.count(speed) == F.count(rough), F.round(F.avg(speed), 2).cast("double")).otherwise(F.round(F.avg(rough), 2)).alias("avg_speed"))
     rated = courier_rating_summary(ratings).select("courier_id", "avg_rating")
     return (couriers.join(stats, "courier_id", "left").join(rated, "courier_id", "left")
             .select("courier_id", "registration_date",

@@ -126,6 +126,90 @@ def stream_loyalty_points(spark: SparkSession, base: str, trigger: dict | None =
     return current.join(member_join_dates(t.members), "customer_id", "left_semi")
 
 
+CLAIM_HOURS = 2
+
+
+def order_events(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rows of both feeds in one shape, so that one aggregate per order joins them
+    whatever order they arrive in."""
+    return lines.select("order_id", "customer_id", "order_time", "product_id", F.lit(0).alias("taken")).unionByName(
+        deliveries.select("order_id", F.lit(None).cast("bigint").alias("customer_id"), F.lit(None).cast("timestamp_ntz").alias("order_time"),
+                          F.lit(None).cast("bigint").alias("product_id"), F.lit(1).alias("taken")))
+
+
+def order_states(events: DataFrame) -> DataFrame:
+    """What is known of each order: customer, first and last time of its lines, units, and whether a courier has taken it."""
+    return events.groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"), F.max("order_time").alias("last_time"),
+        F.count("product_id").alias("units"), F.max("taken").alias("taken"))
+
+
+def unclaimed(states: DataFrame, hours: int = CLAIM_HOURS) -> DataFrame:
+    """Orders without a delivery ``hours`` or more before the latest order time seen."""
+    latest = states.select(F.max("last_time")).scalar()
+    due = F.timestamp_add("HOUR", F.lit(hours), "order_time") <= latest
+    return states.where((F.col("taken") == 0) & due).select("order_id", "customer_id", "order_time", "units")
+
+
+def unclaimed_orders(spark: SparkSession, base: str, hours: int = CLAIM_HOURS) -> DataFrame:
+    """The present report of ``stream_unclaimed_orders``, also while it runs."""
+    loc = stream_location(spark, "stream_unclaimed_orders", base)
+    t = Feeds(spark, base)
+    schema = order_states(order_events(t.order_lines, t.deliveries)).schema
+    return unclaimed(read_current(spark, loc.data, schema, ["order_id"]), hours)
+
+
+def stream_unclaimed_orders(spark: SparkSession, base: str, trigger: dict | None = None, wait: bool = True,
+                            files_per_batch: int | None = None, hours: int = CLAIM_HOURS) -> DataFrame:
+    """Orders that no courier has taken in time, while orders and deliveries stream in.
+
+    Both streams feed one state per order, which is kept: a line or delivery
+    counts however late it comes, and an order already reported leaves the
+    report when its delivery arrives. ``unclaimed_orders`` reads the report at any time.
+    """
+    events = order_events(feed_stream(spark, base, "order_lines", files_per_batch), feed_stream(spark, base, "deliveries", files_per_batch))
+    return unclaimed(_keyed(order_states(events), spark, "stream_unclaimed_orders", base, ["order_id"], trigger, wait), hours)
+
+
+DISH_DAY = ["order_date", "product_name"]
+
+
+def daily_dish_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Units and sales of each dish per day, of dated purchases on the menu."""
+    counted = purchases.where(F.col("order_date").isNotNull()).groupBy("order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("n") * F.coalesce("price", F.lit(0))
+    return counted.join(menu, "product_id").groupBy(*DISH_DAY).agg(
+        F.sum("n").alias("units"), F.sum(value).cast("bigint").alias("sales"))
+
+
+def stream_daily_dish_sales(spark: SparkSession, base: str, trigger: dict | None = None,
+                            wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
+    """Daily sales per dish, kept current while purchases arrive, many of them weeks late.
+
+    The result is stored by day. A batch adds up what it brings, reads the days
+    it touches and writes only those anew, into a folder of its own; a day
+    counts as its latest batch has it. A batch that is repeated after a failure
+    starts from the batches before it, so nothing counts twice.
+    """
+    loc = stream_location(spark, "stream_daily_dish_sales", base)
+    t = Feeds(spark, base)
+    result = daily_dish_sales(t.purchases, t.menu).schema
+    logged = StructType(result.fields + [StructField("batch_id", LongType())])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = daily_dish_sales(batch, t.menu).persist()
+        days = [r.order_date for r in new.select("order_date").distinct().collect()]  # calendar days
+        before = read_or_empty(spark, loc.data, logged).where(F.col("order_date").isin(days) & (F.col("batch_id") < batch_id))
+        merged = latest_per_key(before, DISH_DAY, "batch_id").unionByName(new).groupBy(*DISH_DAY).agg(
+            F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+        merged.repartition("order_date").write.mode("overwrite").partitionBy("order_date").parquet(f"{loc.data}/batch_id={batch_id}")
+        new.unpersist()
+
+    purchases = feed_stream(spark, base, "purchases", files_per_batch)
+    _run(purchases.writeStream.foreachBatch(add).option("checkpointLocation", loc.checkpoint), trigger, wait)
+    return latest_per_key(read_or_empty(spark, loc.data, logged), DISH_DAY, "batch_id").select(*result.fieldNames())
+
+
 def stream_ratings_validation(spark: SparkSession, base: str, trigger: dict | None = None,
                               wait: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Validate ratings as they arrive: valid rows go to the loaded table,

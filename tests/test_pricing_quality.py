@@ -1,9 +1,11 @@
 """Pricing, ratings and data-quality jobs against their DuckDB statements."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from plateflow.plans import pricing, pricing_sql, quality, ratings
+from plateflow.plans import delivery, pricing, pricing_sql, quality, ratings
 from plateflow.sources import append_table, Feeds, SCHEMAS, staging_path, table_of
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
@@ -61,3 +63,53 @@ def test_quarantine_names_broken_rules(spark):
     bad = spark.read.parquet(staging_path(spark, table_of("", "ratings_quarantine"))).collect()
     assert len(bad) == 1 and set(bad[0].broken_rules) == {
         "order_id_not_null", "customer_id_not_null", "rating_between_1_and_5", "comments_at_most_255_chars"}
+
+
+def test_catalogue_follows_its_feed(spark, tmp_path):
+    base = str(tmp_path)
+
+    def feed(**tables):
+        for name, rows in tables.items():
+            spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+    def stored():
+        return sorted(map(tuple, pricing.run_extend_catalogue(spark, base).collect()))
+
+    feed(products=[(1, "Pie")], recipes=[(1, "4")], ingredients=[(4, "egg"), (5, "ham")])
+    assert stored() == [(1, "Pie", "4"), (2, "Supreme", "4, 5")]
+    # Made-up later rows: a new dish, and one under the id that the added product got.
+    feed(products=[(3, "Cake"), (2, "Clash")], recipes=[(3, "5"), (2, "5")])
+    expected = [(1, "Pie", "4"), (2, "Supreme", "4, 5"), (3, "Cake", "5")]
+    assert stored() == expected and stored() == expected
+    assert [r.product_name for r in spark.read.parquet(staging_path(spark, table_of(base, "products_conflicting"))).collect()] == ["Clash"]
+
+
+@pytest.mark.parametrize("absurd", ["500000000000000000km", "2000000000000000000", "9" * 40])
+def test_one_absurd_distance_leaves_the_reports_standing(spark, absurd):
+    km = float(absurd.removesuffix("km"))
+    time = dt.datetime(2021, 1, 1, 12)
+    lines = spark.createDataFrame([(i, 5, 1, None, None, time) for i in (1, 2, 3)], SCHEMAS["order_lines"])
+    rows = [(1, 7, "2021-01-01 12:10:00", absurd, "30", None), (2, 7, "2021-01-01 12:10:00", "10", "30 mins", None), (3, 7, None, None, "0", None)]
+    deliveries = spark.createDataFrame(rows, SCHEMAS["deliveries"])
+    speeds = {r.order_id: r.avg_speed for r in delivery.delivery_speed(deliveries).collect()}
+    assert speeds == {1: pytest.approx(2 * km), 2: 20.0, 3: None}
+    assert delivery.customer_distance(lines, deliveries).first().avg_distance == pytest.approx((km + 10) / 2)
+    products = spark.createDataFrame([(1, "Pie")], SCHEMAS["products"])
+    margin = pricing.net_margin(lines, deliveries, products).first()
+    assert margin.total_revenue == 36 and margin.courier_cost == pytest.approx(0.3 * km) and margin.left_over == pytest.approx(-0.3 * km)
+    rated = spark.createDataFrame([(1, 1, 7, 5, 5, None)], SCHEMAS["ratings"])
+    assert pricing.delivery_report(rated, lines, deliveries).first().avg_speed == pytest.approx(2 * km)
+    card = quality.courier_scorecard(spark.createDataFrame([(7, None)], SCHEMAS["couriers"]), deliveries, rated).first()
+    assert card.avg_speed == pytest.approx((2 * km + 20) / 2) and card.delivered_orders == 3
+
+
+def test_sales_take_the_price_of_their_day(spark):
+    day = [dt.date(2021, 1, d) for d in range(1, 8)]
+    menu = spark.createDataFrame([(1, "soup", 1), (2, "soup", 1), (3, "tea", 1), (4, "pie", 1)], SCHEMAS["menu"])
+    # Two prices for one date (the higher holds), a gap before the first price, one without an amount and one without a date.
+    prices = spark.createDataFrame([("soup", day[2], 5), ("soup", day[2], 6), ("soup", day[4], None), ("soup", None, 9), ("tea", day[0], 2), ("cake", day[0], 3)],
+                                   "product_name string, valid_from date, price int")
+    rows = [("a", day[1], 1), ("a", day[2], 1), ("a", day[3], 2), ("b", day[3], 2), ("b", day[4], 1), ("b", day[6], 3), ("b", day[6], 4), ("b", None, 1), ("b", day[6], 9)]
+    got = pricing.sales_at_day_price(spark.createDataFrame(rows, SCHEMAS["purchases"]), menu, prices)
+    assert {(r.product_name, r.valid_from): tuple(r)[2:] for r in got.collect()} == {
+        ("soup", None): (None, 1, None), ("soup", day[2]): (6, 3, 18), ("soup", day[4]): (None, 1, None), ("tea", day[0]): (2, 1, 2), ("pie", None): (None, 1, None)}
