@@ -100,6 +100,43 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
 
 
+def test_mix_matches_a_walk_in_python(spark):
+    # One source owes several epochs, one ends within a repeated row, one has no words.
+    rows = [(i, prose(i, 5 + i % 40), "abc"[i % 3] if i % 11 else None) for i in range(300)] + [(900, prose(7, 90), "e")] * 50 + [(1000 + i, "", "d") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    quality = spark.createDataFrame([(i, i % 2) for i in range(0, 300, 3)] + [(None, 1)], "doc_id long, quality int")
+    keyed = mixing._keyed(docs, quality, 1, ["doc_id"]).collect()
+    got = mixing.mix_sources(docs, quality).collect()
+    for source in {r[2] for r in rows}:
+        target = next(r.target for r in got if r.row.source == source)
+        ordered = sorted((r for r in keyed if r.source == source), key=lambda r: (r.key, r.draw))
+        size = sum(r["size"] for r in ordered)
+        epochs = int(target // size) if size else 0
+        left, expected = int(target - epochs * size + 0.5), Counter()
+        for r in ordered:
+            expected[r.row.doc_id] += epochs * r["size"] + min(left, r["size"])
+            left -= min(left, r["size"])
+        taken = Counter()
+        for r in got:
+            if r.row.source == source:
+                taken[r.row.doc_id] += r.taken
+        assert all(0 <= v - taken[k] < 50 if k == 900 else taken[k] == v for k, v in expected.items())
+
+
+def test_mix_can_be_mixed_again(spark, docs, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, str(tmp_path))
+    assert corpus_pipeline.mix_by_source(spark, mixed, str(tmp_path)).columns == mixed.columns
+
+
+def test_fingerprints_with_thousands_of_parts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(3000)] + [(None, "none")], "doc_id long, text string")
+    got = fingerprints.compare_with_next(docs, 2000).collect()
+    ordered = [(None, "none"), *[(i, f"text {i}") for i in range(3000)]]
+    same([(r.doc_id, r.edited_sha256) for r in got],
+         [(i, hashlib.sha256(fingerprints.edit_tail(text, after).encode()).hexdigest()) for (i, text), (_, after) in zip(ordered, [*ordered[1:], ordered[0]], strict=True)])
+
+
 def test_written_mix_says_how_to_read_it(spark, docs, tmp_path):
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
