@@ -24,6 +24,8 @@ PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1597334677)
 SPAN = 12
 KEPT = 48
+#: Text that a task compares, at most, unless equal ids hold more.
+PART_BYTES = 64 << 20
 _HEX = 8
 
 
@@ -151,14 +153,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _part_of(doc_id: Column, cuts: list[int]) -> Column:
-    """How many cuts are below an id, found by halving; 0 for null."""
-    def place(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(doc_id > cuts[middle], place(middle + 1, high)).otherwise(place(low, middle))
-
-    return F.when(doc_id.isNull(), 0).otherwise(place(0, len(cuts)))
+    """How many of the sorted `cuts` are below an id, found by halving; 0 for null."""
+    if not cuts:
+        return F.lit(0)
+    table = F.lit(cuts).cast("array<long>")
+    steps = F.lit([1 << k for k in range(len(cuts).bit_length() - 1, -1, -1)])
+    return F.when(doc_id.isNull(), 0).otherwise(F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(table, found + step - 1) < doc_id, found + step).otherwise(found)))
 
 
 def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
@@ -168,21 +169,25 @@ def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     equal ids by text), and the first follows the last; a single one follows
     itself. They are dealt into ranges of ids, and each range also gets the
     first document of the next one, so no task needs more than its own range.
-    A null text counts as empty. Returns the columns of OUTPUT;
-    shared_prefix is the longest common extension of both texts' beginnings.
+    There are as many ranges as shuffle partitions, or more where a range would
+    exceed PART_BYTES of text. A null text counts as empty. Returns the columns
+    of OUTPUT; shared_prefix is the longest common extension of both texts'
+    beginnings.
     """
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if parts is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts + 1)], 100 * parts)).first()[0] or []
     placed = docs.withColumn("part", _part_of(F.col("doc_id"), sorted(set(cuts))[:-1]))
     heads = placed.groupBy("part").agg(F.count_if(F.col("doc_id").isNull()).alias("nulls"), F.min("doc_id").alias("id")).orderBy("part").collect()
-    goes_to = F.lit(None).cast("int")
-    for before, head in zip([*heads[-1:], *heads[:-1]], heads, strict=True):
-        first = F.col("doc_id").isNull() if head.nulls else F.col("doc_id") == head.id
-        goes_to = F.when(first, before.part).otherwise(goes_to)
-    both = F.array(F.struct("part", F.lit(False).alias("head")), F.struct(goes_to.alias("part"), F.lit(True).alias("head")))
+    goes_to = [(None if head.nulls else head.id, before.part) for before, head in zip([*heads[-1:], *heads[:-1]], heads, strict=True)]
+    table = F.broadcast(spark.createDataFrame(goes_to, "head_id long, goes_to int"))  # a row for each part
+    both = F.array(F.struct("part", F.lit(False).alias("head")), F.struct(F.col("goes_to").alias("part"), F.lit(True).alias("head")))
     return (
-        placed.select("doc_id", "text", F.explode(both).alias("to")).select("to.*", "doc_id", "text").filter("part is not null")
+        placed.join(table, F.col("doc_id").eqNullSafe(F.col("head_id")), "left")
+        .select("doc_id", "text", F.explode(both).alias("to")).select("to.*", "doc_id", "text").filter("part is not null")
         .repartition(parts, "part").sortWithinPartitions("part", "head", "doc_id", "text")
         .mapInArrow(_compare, OUTPUT)
     )
