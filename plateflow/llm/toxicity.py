@@ -11,6 +11,7 @@ labelled texts that the training did not see.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -235,7 +236,14 @@ def sample_labels(labels: DataFrame, learn_from: Column, most: int = SAMPLE) ->
 def _to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = pa.array([word_buckets(x.as_py()).tobytes() for x in batch["text"]], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], batch["toxic"], packed], ["doc_id", "lang", "toxic", "words"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], packed], ["doc_id", "toxic", "words"])
+
+
+def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classifier of all rows, which are sorted so that reruns agree."""
+    rows = sorted(((r["doc_id"], r["words"], r["toxic"]) for batch in batches for r in batch.to_pylist()))
+    model = fit([np.frombuffer(words, np.uint64) for _, words, _ in rows], np.array([toxic for *_, toxic in rows], float))
+    yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
 
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = SAMPLE) -> Classifier:
@@ -243,17 +251,17 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int = SA
 
     `docs` has doc_id, text and lang, `labels` doc_id and toxic. `learn_from`
     is a condition on doc_id. The sample has at most 2 * most small rows, so it
-    is sent to every task.
+    is sent to every task. One task then gathers its texts and fits; only the
+    classifier goes to the driver.
     """
     chosen = F.broadcast(sample_labels(labels, learn_from, most))
     rows = (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.col("lang").cast("string").alias("lang"))
-        .join(chosen, "doc_id").select("doc_id", "lang", F.col("toxic").cast("int").alias("toxic"), "text")
-        .mapInArrow(_to_buckets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, toxic int, words binary")
-        .collect()
+        docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+        .mapInArrow(_to_buckets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int, words binary")
     )
-    rows.sort(key=lambda r: (r.doc_id, r.words))
-    return fit([np.frombuffer(r.words, np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
+    fitted = rows.repartition(1).mapInArrow(_fit_rows, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit([], np.empty(0))
 
 
 def find_thresholds(scored: DataFrame, labels: DataFrame, learn_from: Column, most: int = SAMPLE) -> dict[str | None, float]:
