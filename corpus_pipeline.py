@@ -44,8 +44,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     words_in_part words.
     """
     mixed = mixing.mix_sources(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return mixed.filter("taken > 0").select(
-        "row.*", F.col("taken").alias("words_taken"), F.expr("taken div size").alias("times_in_full"), F.expr("taken % size").alias("words_in_part"))
+    new = {"words_taken": F.col("taken"), "times_in_full": F.expr("taken div size"), "words_in_part": F.expr("taken % size")}
+    kept = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in new]  # those of an earlier mix are replaced
+    return mixed.filter("taken > 0").select(*kept, *[value.alias(name) for name, value in new.items()])
 
 
 STAGES = [
