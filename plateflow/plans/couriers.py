@@ -65,17 +65,22 @@ def deliveries_under_way(deliveries: DataFrame) -> DataFrame:
         F.col("busiest.open").alias("peak"), _wall_clock(F.negative("busiest.early")).alias("peak_time"))
 
 
-def courier_shifts(deliveries: DataFrame, break_hours: float = BREAK_HOURS) -> DataFrame:
-    """Working shifts of each courier with the minutes spent on the road.
-
-    A delivery picked up ``break_hours`` or more after the latest end of all
-    earlier ones starts a new shift. A missing duration counts as none. Time
-    during which several deliveries last counts once.
-    """
+def courier_pickups(deliveries: DataFrame) -> DataFrame:
+    """Delivered orders per courier and second of pickup, with the latest end;
+    times are seconds since 1970. A missing duration counts as none."""
     done = delivered(clean_deliveries(deliveries)).where(F.col("courier_id").isNotNull() & F.col("pickup_time").isNotNull())
     start = epoch_seconds("pickup_time")
     end = F.least(start + F.coalesce("duration", F.lit(0.0)) * 60, F.lit(float(LAST_SECOND)))
-    pickups = done.groupBy("courier_id", start.alias("start")).agg(F.max(end).alias("end"), F.count(F.lit(1)).alias("n")).withColumn("day", _day(F.col("start")))
+    return done.groupBy("courier_id", start.alias("start")).agg(F.max(end).alias("end"), F.count(F.lit(1)).alias("n")).withColumn("day", _day(F.col("start")))
+
+
+def courier_shifts(pickups: DataFrame, break_hours: float = BREAK_HOURS) -> DataFrame:
+    """Working shifts of each courier with the minutes spent on the road, from ``courier_pickups``.
+
+    A delivery picked up ``break_hours`` or more after the latest end of all
+    earlier ones starts a new shift. Time during which several deliveries last
+    counts once.
+    """
     days = pickups.groupBy("courier_id", "day").agg(F.max("end").alias("last_end"))
     before = days.select("courier_id", "day", F.max("last_end").over(_earlier("courier_id", order="day")).alias("carried"))
     # greatest() ignores nulls, so only a courier's very first pickup has no earlier end.
@@ -127,7 +132,8 @@ def run_deliveries_under_way(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_courier_shifts(spark: SparkSession, base: str) -> DataFrame:
-    return courier_shifts(Feeds(spark, base).deliveries)
+    """Shifts of a feed folder; the pickups are staged, as they are read several times."""
+    return courier_shifts(stage_table(courier_pickups(Feeds(spark, base).deliveries), table_of(base, "courier_pickups")))
 
 
 def run_courier_payroll(spark: SparkSession, base: str) -> DataFrame:

@@ -62,7 +62,7 @@ def test_shifts_match_a_walk_in_python(spark):
             shift[2], shift[3] = max(shift[2], end), shift[3] + 1
             shift[4] += max(0.0, (end - max(start, latest)).total_seconds() / 60)
             latest = max(latest, end)
-    got = sorted(map(tuple, couriers.courier_shifts(feed(spark, rows)).collect()))
+    got = sorted(map(tuple, couriers.courier_shifts(couriers.courier_pickups(feed(spark, rows))).collect()))
     assert [g[:4] for g in got] == [tuple(e[:4]) for e in sorted(expected)]
     assert [round(g[4], 6) for g in got] == [round(e[4], 6) for e in sorted(expected)]
 
