@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,18 @@ def keep_lineage_short(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself in this run."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
 
 
 def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Ties a node's neighbours, or only the larger ones, to the smallest of its neighbourhood."""
+    """Ties a node's neighbours, or only the larger ones, to the smallest of its neighbourhood. Links may repeat."""
     near = _both_ways(links) if larger_only else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     smallest = near.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
     tied = near.join(smallest, near.a == smallest.node)
@@ -36,7 +44,14 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
         tied = tied.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         tied = tied.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(smallest.select(F.col("node").alias("a"), F.col("low").alias("b")))
-    return tied.filter("a <> b").distinct()
+    return tied.filter("a <> b")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node is either tied to one smaller node or has others tied to it."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))
+    nodes = links.select(F.explode(ends).alias("x")).groupBy("x.node").agg(F.sum("x.up").alias("up"), F.min("x.up").alias("least"))
+    return nodes.filter("up > 1 or (up = 1 and least = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,16 +60,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is its smallest node. Links move towards the smallest node
     in turns, first those to larger neighbours, then those to smaller ones, so
     a chain of n nodes takes a number of rounds that grows as log(n), and no
-    node's neighbours are ever gathered in one place. Each round is stored in
-    the checkpoint folder, so a lost executor costs one round at most.
+    node's neighbours are ever gathered in one place. Each round is a table in
+    the shared folder, so a lost executor costs one round at most; the table of
+    the round before goes.
     """
-    links = keep_lineage_short(links.select("a", "b").filter("a <> b").distinct())
-    seen = None
+    spark = links.sparkSession
+    place, number = f"{shared_folder(spark)}/links-{uuid.uuid4().hex}", 0
+    links.select("a", "b").filter("a <> b").write.parquet(f"{place}/0")
     while True:
-        links = keep_lineage_short(_to_smallest(_to_smallest(links, True), False))
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            break
-        seen = state
+        links = spark.read.schema("a long, b long").parquet(f"{place}/{number}")
+        if number:
+            remove_own(spark, f"{place}/{number - 1}")
+            if _are_stars(links):
+                break
+        number += 1
+        _to_smallest(_to_smallest(links, True), False).distinct().write.parquet(f"{place}/{number}")
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
