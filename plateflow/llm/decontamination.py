@@ -5,7 +5,8 @@ SimHash of its word shingles. Hashes of items and windows are cut into one block
 more than the bits that may differ, so any two within that distance agree on a
 block, and an equality join on blocks finds them all. The shingles themselves
 then decide. Only windows that hold a shingle of some item, where the item has
-it, are hashed: without a shared shingle there is no similarity.
+it, are hashed, and they meet that item alone: without a shared shingle there is
+no similarity.
 
 Everything is DataFrame operations.
 """
@@ -96,16 +97,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Equal texts have one row between them: map tasks reduce copies to one text
     before the shuffle, and all later steps keep its partitioning.
     """
-    items = with_shingles(benchmark, "item_id").select("item_id", F.size("shingles").alias("length"), F.col("shingles").alias("item"))
-    places = items.select("length", F.posexplode_outer("item").alias("offset", "shingle")).filter("shingle is not null").distinct()
+    items = with_shingles(benchmark, "item_id").select("item_id", F.size("shingles").alias("length"), F.col("shingles").alias("item"), F.xxhash64("shingles").alias("key"))
+    places = items.select("key", "length", F.posexplode_outer("item").alias("offset", "shingle")).filter("shingle is not null").distinct()
     n_hashes = items.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
 
     texts = docs.groupBy(F.xxhash64("text").alias("owner")).agg(F.first("text").alias("text"))
     held = with_shingles(texts, "owner").select("owner", F.posexplode_outer("shingles").alias("at", "shingle"))
     starts = (
         held.join(_small(places, n_hashes), "shingle")
-        .select("owner", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")
-        .groupBy("owner").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
+        .select("owner", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length", "key")
+        .groupBy("owner").agg(F.collect_set(F.struct("start", "length", "key")).alias("windows"))
     )
     windows = (
         with_shingles(texts.join(starts, "owner"), "owner", "windows").select("owner", "shingles", F.explode_outer("windows").alias("w"))
@@ -113,10 +114,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("hash", simhash(F.col("held")))
     )
     indexed = items.withColumn("item_hash", simhash(F.col("item"))).withColumn("b", F.explode_outer(blocks_of(F.col("item_hash"))))
-    indexed = indexed.select("item_id", "length", "item", "item_hash", "b.block", "b.bits")
+    indexed = indexed.select("item_id", "key", "item", "item_hash", "b.block", "b.bits")
     found = (
-        windows.withColumn("b", F.explode_outer(blocks_of(F.col("hash")))).select("owner", "start", "length", "held", "hash", "b.block", "b.bits")
-        .join(_small(indexed, n_hashes * (RADIUS + 1)), ["length", "block", "bits"])
+        windows.withColumn("b", F.explode_outer(blocks_of(F.col("hash")))).select("owner", "start", "length", "key", "held", "hash", "b.block", "b.bits")
+        .join(_small(indexed, n_hashes * (RADIUS + 1)), ["key", "block", "bits"])
         .filter(F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS)
         .withColumn("shared", shared_weight(F.col("held"), F.col("item")))
         .withColumn("similarity", F.col("shared") / (F.size("held") + F.size("item") - F.col("shared"))).filter(F.col("similarity") >= SIMILARITY)
