@@ -125,13 +125,15 @@ class Model:
 
 
 def _side_by_side(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    batch, size = [], 0
+    """Batches of about BATCH_WORDS words; short texts don't share one with a very long text, whose length they would all take up."""
+    batch, size, longest = [], 0, 0
     for text in texts:
+        longest = max(longest, len(text))
+        if batch and (size >= BATCH_WORDS or (len(batch) + 1) * longest > 8 * BATCH_WORDS):
+            yield batch
+            batch, size, longest = [], 0, len(text)
         batch.append(text)
         size += len(text)
-        if size >= BATCH_WORDS:
-            yield batch
-            batch, size = [], 0
     if batch:
         yield batch
 
