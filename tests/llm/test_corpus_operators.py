@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -158,11 +159,39 @@ def test_archives_come_back_whole(spark, tmp_path):
     assert all(c.request.type == "request" and c.metadata.type == "metadata" for c in captures)
     got = {int(c.capture_id.split(":")[2]): c.response for c in captures}
     assert {k: (r.type, r.refers_to) for k, r in got.items()} == {
-        1: ("response", None), 2: ("response", None), 3: ("revisit", "urn:page:1"), 4: ("response", None), 5: ("response", None)}
+        1: ("response", None), 2: ("response", None), 3: ("revisit", got[1].record_id), 4: ("response", None), 5: ("response", None)}
     assert bytes(got[1].payload) == page.encode() and got[3].payload is None
     assert got[3].payload_bytes == len(page.encode()) and got[3].payload_digest == hashlib.sha256(page.encode()).hexdigest()
 
 
+def test_damaged_archives_are_reported():
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    blocks = [str(i).encode() * 40 for i in range(3000)]
+    plain = [record % (len(b), b) for b in blocks]
+    for archive in (gzip.compress(b"".join(plain)), b"".join(map(gzip.compress, plain))):
+        read = list(warc.parse_records(archive))
+        assert [r["block"] for r in read] == blocks and not any(r["damaged"] for r in read)
+        *whole, last = warc.parse_records(archive[: len(archive) // 2])
+        assert [r["block"] for r in whole] == blocks[: len(whole)] and len(whole) > 500
+        assert last["damaged"] or last["block"] == blocks[len(whole)]
+    cut, bad = plain[0][:-30], plain[1].replace(b"Content-Length: 40", b"Content-Length: many")
+    assert [(r["damaged"], len(r["block"])) for r in warc.parse_records(gzip.compress(bad + plain[2] + cut))] == [(True, 0), (False, 40), (True, 14)]
+    assert list(warc.parse_records(b"")) == list(warc.parse_records(b"no archive")) == []
+
+
+def test_every_archived_record_has_a_date(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([(1, "http://a.example/", "x")], "page_id long, url string, html string"), f"{tmp_path}/dated")
+    read = [r for path in tmp_path.glob("dated/*.gz") for r in warc.parse_records(path.read_bytes())]
+    assert len(read) == 3 and all(datetime.strptime(r["warc-date"], "%Y-%m-%dT%H:%M:%SZ") for r in read)
+
+
+def test_a_very_long_text_keeps_its_batch_small():
+    texts = [np.zeros(n, np.int64) for n in [40] * 700 + [600_000] + [40] * 5]
+    batches = list(hidden_markov._side_by_side(iter(texts)))
+    assert max(len(b) * max(map(len, b)) for b in batches) <= 8 * hidden_markov.BATCH_WORDS
+    assert sum(map(len, batches)) == len(texts)
+
+
 def test_token_counts_equal_those_of_whole_texts(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoder, draw = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(2)
