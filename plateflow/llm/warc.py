@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     spark, stored = pages.sparkSession, f"{folder.rstrip('/')}-{uuid.uuid4().hex}"
     pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "").alias("url"), F.coalesce("html", F.lit("")).alias("html"),
-    ).select("*", F.octet_length("html").alias("bytes"), F.sha2("html", 256).alias("digest"), F.uuid().alias("unique")).write.parquet(stored)
+    ).select("*", F.octet_length("html").alias("bytes"), F.sha2("html", 256).alias("digest"), F.uuid().alias("unique")).write.option("compression", "zstd").parquet(stored)
     known = spark.read.parquet(stored)
     # Grouped by the length as well, so that the join shuffles this side anew and a very frequent payload can be split.
     firsts = known.filter(F.col("bytes") >= LEAST_BYTES).groupBy("digest", "bytes").agg(
