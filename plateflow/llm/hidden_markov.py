@@ -3,7 +3,9 @@
 Each text is a walk over latent states that emit its words and, last, an end
 mark. Baum-Welch passes add up expected counts across all partitions of the
 training texts; the forward recursion, rescaled at each word, gives the exact
-likelihood of a text.
+likelihood of a text. The first passes read one share of the texts each, so the
+states take shape on every text at the cost of a single pass; the last ones read
+all texts.
 
 A state emits one of the `vocabulary` commonest words, the end mark, or a class
 of rarer words, which share their last two bytes. A rarer word is then drawn
@@ -14,7 +16,8 @@ words is a join on the word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,20 +25,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm.components import keep_lineage_short
+from plateflow.llm.components import keep_lineage_short, remove_own, shared_folder
 from plateflow.llm.words import Words, mix
 
 STATES = 8
 VOCABULARY = 30_000
 CLASSES = 1024
-#: Texts that shape the states before the passes over all training texts.
-WARM_TEXTS = 1000
-WARM_PASSES = 15
+#: Shares of the training texts. Each shapes the states once, in turn.
+SHARES = 16
+#: How fast the counts of earlier shares fade: the k-th share weighs (k + 1) ** -FADE.
+FADE = 0.3
+#: Passes over all training texts that follow.
 PASSES = 2
 #: Words of texts that are walked through side by side.
 BATCH_WORDS = 300_000
-#: Training cuts longer texts into pieces of so many words; scoring never does.
-PIECE = 512
 
 _UPPER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -68,81 +71,77 @@ class Model:
         known = self.common[at] == words if len(self.common) else np.zeros(len(words), bool)
         return np.append(np.where(known, at, len(self.common) + (words % np.uint64(CLASSES)).astype(np.int64)), self.end)
 
-    def forward(self, texts: list[np.ndarray], keep: bool = False) -> tuple[np.ndarray, list, np.ndarray]:
-        """Natural log likelihood of each text; the longest come first in the steps kept."""
-        order = np.argsort([-len(t) for t in texts], kind="stable")
-        lengths = np.array([len(texts[i]) for i in order])
-        table = np.full((len(texts), lengths[0]), self.end, np.int32)
-        for row, i in enumerate(order):
-            table[row, : len(texts[i])] = texts[i]
-        live = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
-        total, state, steps = np.zeros(len(texts)), None, []
-        for t in range(lengths[0]):
-            n = live[t]
-            state = (self.start if t == 0 else state[:n] @ self.move) * self.emit[table[:n, t]]
-            scale = state.sum(axis=1)
+    def _walk(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The forward recursion over `texts` side by side, the longest first.
+
+        Words are laid out step by step: the first word of every text, then the
+        second of those that have one, and so on, so memory follows the number of
+        words however much the lengths differ. Returns where each step begins, each
+        word's place, and by place the symbol, its emissions, the states and the scale.
+        """
+        lengths = np.array([len(t) for t in texts])
+        order = np.argsort(-lengths, kind="stable")
+        rank = np.empty(len(texts), np.int64)
+        rank[order] = np.arange(len(texts))
+        live = len(texts) - np.searchsorted(lengths[order[::-1]], np.arange(lengths.max()), side="right")
+        begins = np.concatenate([[0], np.cumsum(live)])
+        step = np.arange(begins[-1]) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        place = begins[step] + np.repeat(rank, lengths)
+        symbols = np.empty(len(place), np.int32)
+        symbols[place] = np.concatenate(texts)
+        emitted = self.emit[symbols]
+        states, scales, state = np.empty_like(emitted), np.empty(len(place), np.float32), None
+        edges, ones = begins.tolist(), np.ones(STATES, np.float32)
+        for a, b in zip(edges, edges[1:]):
+            state = (self.start if state is None else state[: b - a] @ self.move) * emitted[a:b]
+            scale = state @ ones
             state /= scale[:, None]
-            total[:n] += np.log(scale)
-            if keep:
-                steps.append((state, scale))
-        out = np.empty(len(texts))
-        out[order] = total
-        return out, steps, table
-
-    def expect(self, texts: list[np.ndarray], counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> float:
-        """Adds the expected counts of starts, moves and emissions; returns the likelihood."""
+            states[a:b], scales[a:b] = state, scale
+        return begins, place, symbols, emitted, states, scales
+
+    def forward(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Natural log likelihood of each text, given as symbols with the end mark."""
+        _, place, *_, scales = self._walk(texts)
+        lengths = np.array([len(t) for t in texts])
+        return np.add.reduceat(np.log(scales.astype(float))[place], np.cumsum(lengths) - lengths)
+
+    def expect(self, texts: list[np.ndarray], counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        """Adds the expected counts of starts, moves and emissions in `texts`."""
         start, move, emit = counts
-        total, steps, table = self.forward(texts, keep=True)
-        back, seen, share = None, [], []
-        for t in range(len(steps) - 1, -1, -1):
-            state, _ = steps[t]
-            beta = np.ones_like(state)
-            if back is not None:
-                beta[: len(back)] = back @ self.move.T
-            held = state * beta
-            held /= held.sum(axis=1, keepdims=True)
-            seen.append(table[: len(state), t])
-            share.append(held)
-            if t:
-                back = beta * self.emit[table[: len(state), t]] / steps[t][1][:, None]
-                move += steps[t - 1][0][: len(state)].T @ back
-            else:
-                start += held.sum(axis=0)
-        seen, share = np.concatenate(seen), np.concatenate(share)
+        begins, _, symbols, ahead, states, scales = self._walk(texts)
+        ahead /= scales[:, None]
+        after, edges, back = np.ones_like(states), begins.tolist(), np.ascontiguousarray(self.move.T)
+        for t in range(len(edges) - 2, 0, -1):
+            a, b, before = edges[t], edges[t + 1], edges[t - 1]
+            ahead[a:b] *= after[a:b]
+            after[before : before + b - a] = ahead[a:b] @ back
+        first, live = edges[1], np.diff(begins)
+        previous = np.arange(first, len(symbols)) - np.repeat(live[:-1], live[1:])
+        move += self.move * (states[previous].T @ ahead[first:])
+        held = states * after
+        start += held[:first].sum(axis=0)
         for k in range(STATES):
-            emit[:, k] += np.bincount(seen, share[:, k], minlength=len(emit))
-        return float(total.sum())
+            emit[:, k] += np.bincount(symbols, held[:, k], minlength=len(emit))
 
     def improved(self, counts: tuple[np.ndarray, np.ndarray, np.ndarray], usual: np.ndarray) -> Model:
         """The model that fits the expected counts best; `usual` is each symbol's share overall."""
-        start, move, emit = counts
-        emit = emit + usual[:, None] * 50
-        return Model(
-            self.common, ((start + 0.1) / (start + 0.1).sum()).astype(np.float32),
-            ((self.move * move + 0.1) / (self.move * move + 0.1).sum(axis=1, keepdims=True)).astype(np.float32),
-            (emit / emit.sum(axis=0)).astype(np.float32),
-        )
+        start, move, emit = counts[0] + 0.1, counts[1] + 0.1, counts[2] + usual[:, None] * 50
+        return Model(self.common, *(x.astype(np.float32) for x in (start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))))
 
 
-def _side_by_side(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Batches of about BATCH_WORDS words; short texts don't share one with a very long text, whose length they would all take up."""
-    batch, size, longest = [], 0, 0
+def _side_by_side(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Batches of about BATCH_WORDS words."""
+    batch, size = [], 0
     for text in texts:
-        longest = max(longest, len(text))
-        if batch and (size >= BATCH_WORDS or (len(batch) + 1) * longest > 8 * BATCH_WORDS):
+        if batch and size + len(text) > BATCH_WORDS:
             yield batch
-            batch, size, longest = [], 0, len(text)
+            batch, size = [], 0
         batch.append(text)
         size += len(text)
     if batch:
         yield batch
 
 
-def _pieces(symbols: np.ndarray) -> Iterator[np.ndarray]:
-    for start in range(0, len(symbols), PIECE):
-        yield symbols[start : start + PIECE]
-
-
 def _empty_counts(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(model.emit.shape)
 
@@ -157,57 +156,91 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _pass(docs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected counts over all texts of `docs`. Tasks send one row for each symbol that they saw."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def most_frequent(counts: DataFrame, vocabulary: int = VOCABULARY) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest words in order of their hash, and their numbers."""
+    # Stored first, as the driver would otherwise get as many rows from each partition.
+    top = keep_lineage_short(counts.orderBy(F.desc("times"), "word").limit(vocabulary).select("word", "times")).toPandas()
+    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], top["times"].to_numpy(np.int64)[order]
+
+
+def _store_symbols(docs: DataFrame, common: np.ndarray, path: str) -> DataFrame:
+    """Each text's symbols as 32-bit numbers, with its share.
+
+    Files are sorted by share, so a pass over one share skips the pages of the others.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(Model(common, *[np.empty(0)] * 3))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = [model.value.symbols(_words(x.as_py())).astype(np.int32).tobytes() for x in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["share"], pa.array(symbols, pa.binary())], ["share", "symbols"])
+
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)).cast("int").alias("share")
+    schema = "share int, symbols binary"
+    docs.select(share, "text").mapInArrow(encode, schema).sortWithinPartitions("share").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def _pass(texts: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected counts over all `texts` (symbols). Tasks send one row for each symbol that they saw."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         counts = _empty_counts(model)
-        for texts in _side_by_side(p for batch in batches for x in batch["text"] for p in _pieces(model.symbols(_words(x.as_py())))):
-            model.expect(texts, counts)
+        for batch in batches:
+            for group in _side_by_side(sorted((np.frombuffer(x.as_py(), np.int32) for x in batch["symbols"]), key=len)):
+                model.expect(group, counts)
         rows = np.concatenate([counts[2], counts[1], counts[0][None]])
         at = np.flatnonzero(rows.sum(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x) for x in rows[at].T)], ["at", *(f"s{k}" for k in range(STATES))])
 
     schema = "at long, " + ", ".join(f"s{k} double" for k in range(STATES))
-    summed = docs.select("text").mapInArrow(expect, schema).groupBy("at").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toPandas().to_numpy()
+    summed = texts.select("symbols").mapInArrow(expect, schema).groupBy("at").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toPandas().to_numpy()
+    shared.unpersist()
     rows = np.zeros((len(model.emit) + STATES + 1, STATES))
     rows[summed[:, 0].astype(int)] = summed[:, 1:]
     return rows[-1], rows[-1 - STATES : -1], rows[: -1 - STATES]
 
 
-def train(docs: DataFrame, counts: DataFrame, vocabulary: int = VOCABULARY) -> Model:
-    """Fits the model to `docs` (doc_id, text); `counts` is count_words(docs).
+def train(docs: DataFrame, counts: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> Model:
+    """Fits the model to `docs` (doc_id, text); `counts` is count_words(docs), `frequent` is most_frequent(counts).
 
-    The states take shape on at most WARM_TEXTS texts. PASSES passes over all
-    texts then set every probability. What comes to one place is bounded by
-    the vocabulary, not by the corpus.
+    Each of SHARES passes reads its own share of the texts and blends its
+    expected counts with those of the shares before. PASSES passes over all texts
+    then set every probability. Texts are never cut, and what comes to one place
+    is bounded by the vocabulary, not by the corpus. The texts' symbols are kept
+    in the shared folder while the training runs.
     """
-    common = sorted((r.word % (1 << 64), r.times) for r in counts.orderBy(F.desc("times"), "word").limit(vocabulary).collect())
-    words = np.array([w for w, _ in common], np.uint64)
-    rng = np.random.default_rng(5)
-    uniform = np.full((len(words) + CLASSES + 1, STATES), 1 / (len(words) + CLASSES + 1), np.float32)
+    common, times = frequent
+    path = f"{shared_folder(docs.sparkSession)}/symbols-{uuid.uuid4().hex}"
+    texts = _store_symbols(docs, common, path)
+    in_class = np.zeros(CLASSES)
+    for row in counts.groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).alias("class")).agg(F.sum("times").alias("times")).collect():
+        in_class[row["class"]] = row.times
+    in_class -= np.bincount((common % np.uint64(CLASSES)).astype(np.int64), times, minlength=CLASSES)
+    usual = np.concatenate([times, in_class, [texts.count()]]) + 0.01
+    total = usual.sum()
+    usual /= total
+
+    noise = usual[:, None] * (np.random.default_rng(5).exponential(1, (len(usual), STATES)) + 0.05)
     stay = np.full((STATES, STATES), 0.3 / (STATES - 1), np.float32)
     np.fill_diagonal(stay, 0.7)
-    model = Model(words, np.full(STATES, 1 / STATES, np.float32), stay, uniform)
-    warm = docs.select("text", F.xxhash64("doc_id", "text").alias("draw")).orderBy("draw").limit(WARM_TEXTS).select(F.col("text").cast("binary")).collect()
-    texts = [p for r in warm for p in _pieces(model.symbols(_words(r.text)))]
-    if not texts:
-        return model
-    usual = np.bincount(np.concatenate(texts), minlength=len(uniform)) + 0.01
-    usual /= usual.sum()
-    noise = usual[:, None] * rng.uniform(0.5, 1.5, uniform.shape)
-    model.emit = (noise / noise.sum(axis=0)).astype(np.float32)
-    for _ in range(WARM_PASSES):
-        found = _empty_counts(model)
-        for batch in _side_by_side(iter(texts)):
-            model.expect(batch, found)
-        model = model.improved(found, usual)
+    model = Model(common, np.full(STATES, 1 / STATES, np.float32), stay, (noise / noise.sum(axis=0)).astype(np.float32))
+    blend = None
+    for share in range(SHARES):
+        found = _pass(texts.filter(F.col("share") == share), model)
+        if not found[0].any():
+            continue
+        found = [x * (total / found[2].sum()) for x in found]
+        weight = (share + 1) ** -FADE
+        blend = found if blend is None else [(1 - weight) * old + weight * new for old, new in zip(blend, found, strict=True)]
+        model = model.improved(blend, usual)
     for _ in range(PASSES):
-        found = _pass(docs, model)
-        usual = found[2].sum(axis=1) + 0.01
-        model = model.improved(found, usual / usual.sum())
+        model = model.improved(_pass(texts, model), usual)
+    remove_own(docs.sparkSession, path)
     return model
 
 
@@ -224,7 +257,7 @@ def _score(shared) -> Callable:
             likely, start = np.empty(len(words)), 0
             order = np.argsort([len(x) for x in symbols], kind="stable")
             for group in _side_by_side(symbols[i] for i in order):
-                likely[order[start : start + len(group)]] = model.forward(group)[0]
+                likely[order[start : start + len(group)]] = model.forward(group)
                 start += len(group)
             common = [x[x < len(model.common)] for x in symbols]
             rare = [np.unique(w[x[:-1] >= len(model.common)], return_counts=True) for w, x in zip(words, symbols, strict=True)]
@@ -252,16 +285,16 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: int = VOCABULA
     raw = [x.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("owner")) for x in (docs, training)]
     counts = keep_lineage_short(count_words(raw[1]))
     n_words, distinct, n_texts = *counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first(), training.count()
-    model = train(raw[1], counts, vocabulary)
+    frequent = most_frequent(counts, vocabulary)
+    model = train(raw[1], counts, frequent)
     tokens, kinds = n_words + n_texts, distinct + (n_texts > 0)
 
     def base_log(times: Column) -> Column:
         return F.log10((times + 0.1) / (tokens + 0.1 * (kinds + 1)))
 
-    ranked = counts.orderBy(F.desc("times"), "word").limit(vocabulary).select("word", "times").toPandas()
-    ranked = ranked.iloc[np.argsort(ranked["word"].to_numpy(np.int64).view(np.uint64))]
-    base_logs = np.log10((ranked["times"].to_numpy(float) + 0.1) / (tokens + 0.1 * (kinds + 1)))
-    least = int(ranked["times"].min()) if len(ranked) else 0
+    times = frequent[1]
+    base_logs = np.log10((times + 0.1) / (tokens + 0.1 * (kinds + 1)))
+    least = int(times.min()) if len(times) else 0
     shared = docs.sparkSession.sparkContext.broadcast((model, base_logs))
 
     of_class = F.col("word").bitwiseAND(F.lit(CLASSES - 1))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
+import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 
@@ -185,11 +188,43 @@ def test_every_archived_record_has_a_date(spark, tmp_path):
     assert len(read) == 3 and all(datetime.strptime(r["warc-date"], "%Y-%m-%dT%H:%M:%SZ") for r in read)
 
 
-def test_a_very_long_text_keeps_its_batch_small():
-    texts = [np.zeros(n, np.int64) for n in [40] * 700 + [600_000] + [40] * 5]
-    batches = list(hidden_markov._side_by_side(iter(texts)))
-    assert max(len(b) * max(map(len, b)) for b in batches) <= 8 * hidden_markov.BATCH_WORDS
-    assert sum(map(len, batches)) == len(texts)
+def small_model(symbols):
+    draw = np.random.default_rng(3)
+    start, move, emit = (draw.random(shape).astype(np.float32) for shape in [8, (8, 8), (symbols, 8)])
+    return hidden_markov.Model(np.empty(0, np.uint64), start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+
+
+def test_a_very_long_text_takes_memory_by_its_words():
+    texts = [np.zeros(n, np.int64) for n in [40] * 700 + [100_000] + [40] * 5]
+    batches = list(hidden_markov._side_by_side(texts))
+    assert len(batches) == 1 and sum(map(len, batches)) == len(texts)
+    tracemalloc.start()
+    assert np.isfinite(small_model(3).forward(batches[0])).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * sum(map(len, texts))
+
+
+def test_likelihood_and_expected_counts_equal_sums_over_all_paths():
+    model, texts = small_model(5), [np.array(x) for x in ([0, 3, 1, 4], [4], [2, 2, 4], [1, 4])]
+    start, move, emit = np.zeros(8), np.zeros((8, 8)), np.zeros((5, 8))
+    likely = []
+    for text in texts:
+        paths = list(itertools.product(range(8), repeat=len(text)))
+        chances = [float(model.start[p[0]]) * math.prod(float(model.move[a, b]) for a, b in itertools.pairwise(p))
+                   * math.prod(float(model.emit[x, k]) for x, k in zip(text, p)) for p in paths]
+        likely.append(math.log(sum(chances)))
+        for path, chance in zip(paths, chances):
+            share = chance / sum(chances)
+            start[path[0]] += share
+            for a, b in itertools.pairwise(path):
+                move[a, b] += share
+            for symbol, k in zip(text, path):
+                emit[symbol, k] += share
+    assert np.allclose(model.forward(texts), likely, atol=1e-5)
+    found = np.zeros(8), np.zeros((8, 8)), np.zeros((5, 8))
+    model.expect(texts, found)
+    assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(found, (start, move, emit)))
 
 
 def test_token_counts_equal_those_of_whole_texts(docs, rows):
@@ -264,6 +299,11 @@ def test_language_model_counts_and_beats_independent_words(spark):
     assert len(scored) == 83 and {r.train_tokens for r in scored} == {60 * 41}
     assert all(r.score > r.base_score for r in scored if 60 <= r.doc_id < 80)
     assert sorted((r.n_tokens, r.n_known) for r in scored if r.doc_id >= 80) == [(1, 1), (1, 1), (2, 1)]
+    seen = Counter(w for text in texts[:60] for w in [*text.split(), None])
+    for r in scored:
+        words = [*((texts + ["", "unseen"])[r.doc_id].split()), None]
+        expected = sum(math.log10((seen[w] + 0.1) / (60 * 41 + 0.1 * (len(seen) + 1))) for w in words)
+        assert math.isclose(r.base_score, expected, rel_tol=1e-9)
 
 
 def test_classifier_learns_marked_texts():
