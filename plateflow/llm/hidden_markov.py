@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,10 @@ FADE = 0.3
 #: Passes over all training texts that follow.
 PASSES = 2
 #: Words of texts that are walked through side by side.
-BATCH_WORDS = 300_000
+BATCH_WORDS = 600_000
 
+#: Leading bits of a word's hash that narrow down its place among the common words.
+_LEADING = 17
 _UPPER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -67,10 +70,19 @@ class Model:
 
     def symbols(self, words: np.ndarray) -> np.ndarray:
         """The text's symbols, with the end mark."""
-        at = np.searchsorted(self.common, words).clip(max=max(len(self.common) - 1, 0))
-        known = self.common[at] == words if len(self.common) else np.zeros(len(words), bool)
+        common, begins, most = self._index
+        at = begins[(words >> np.uint64(64 - _LEADING)).view(np.int64)]
+        for _ in range(most):
+            at += common[at] < words
+        known = (common[at] == words) & (at < len(self.common))
         return np.append(np.where(known, at, len(self.common) + (words % np.uint64(CLASSES)).astype(np.int64)), self.end)
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """Common words and a last mark, where those of each run of leading bits begin, and the most in a run."""
+        runs = np.bincount((self.common >> np.uint64(64 - _LEADING)).astype(np.int64), minlength=1 << _LEADING)
+        return np.append(self.common, np.uint64(2**64 - 1)), np.cumsum(runs) - runs, int(runs.max())
+
     def _walk(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """The forward recursion over `texts` side by side, the longest first.
 
@@ -90,31 +102,37 @@ class Model:
         symbols = np.empty(len(place), np.int32)
         symbols[place] = np.concatenate(texts)
         emitted = self.emit[symbols]
-        states, scales, state = np.empty_like(emitted), np.empty(len(place), np.float32), None
-        edges, ones = begins.tolist(), np.ones(STATES, np.float32)
+        states, scales = np.empty_like(emitted), np.empty((len(place), 1), np.float32)
+        edges, ones, before = begins.tolist(), np.ones((STATES, 1), np.float32), None
         for a, b in zip(edges, edges[1:]):
-            state = (self.start if state is None else state[: b - a] @ self.move) * emitted[a:b]
-            scale = state @ ones
-            state /= scale[:, None]
-            states[a:b], scales[a:b] = state, scale
+            state, scale = states[a:b], scales[a:b]
+            if before is None:
+                state[:] = self.start
+            else:
+                np.matmul(before[: b - a], self.move, out=state)
+            state *= emitted[a:b]
+            np.matmul(state, ones, out=scale)
+            state /= scale
+            before = state
         return begins, place, symbols, emitted, states, scales
 
     def forward(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log likelihood of each text, given as symbols with the end mark."""
         _, place, *_, scales = self._walk(texts)
         lengths = np.array([len(t) for t in texts])
-        return np.add.reduceat(np.log(scales.astype(float))[place], np.cumsum(lengths) - lengths)
+        return np.add.reduceat(np.log(scales[:, 0].astype(float))[place], np.cumsum(lengths) - lengths)
 
     def expect(self, texts: list[np.ndarray], counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         """Adds the expected counts of starts, moves and emissions in `texts`."""
         start, move, emit = counts
         begins, _, symbols, ahead, states, scales = self._walk(texts)
-        ahead /= scales[:, None]
+        ahead /= scales
         after, edges, back = np.ones_like(states), begins.tolist(), np.ascontiguousarray(self.move.T)
         for t in range(len(edges) - 2, 0, -1):
             a, b, before = edges[t], edges[t + 1], edges[t - 1]
-            ahead[a:b] *= after[a:b]
-            after[before : before + b - a] = ahead[a:b] @ back
+            step = ahead[a:b]
+            step *= after[a:b]
+            np.matmul(step, back, out=after[before : before + b - a])
         first, live = edges[1], np.diff(begins)
         previous = np.arange(first, len(symbols)) - np.repeat(live[:-1], live[1:])
         move += self.move * (states[previous].T @ ahead[first:])
