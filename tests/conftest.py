@@ -26,7 +26,7 @@ def spark():
     session = build_session(
         "local[8]", "plateflow-tests", shuffle_partitions=8,
         extra={"plateflow.staging.dir": os.path.join(scratch, "staging"),
-               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+               "spark.sql.warehouse.dir": os.path.join(scratch, "spark-warehouse"),
                "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
