@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import kitchen
+from plateflow.plans import kitchen, quality
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -25,6 +25,7 @@ ROWS = {
 #: Jobs that stage tables, and the rows they return for ROWS.
 STAGING_JOBS = [
     (kitchen.run_clean_deliveries, 2),
+    (quality.run_courier_scorecard, 1),
 ]
 
 
