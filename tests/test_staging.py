@@ -26,6 +26,7 @@ ROWS = {
 STAGING_JOBS = [
     (kitchen.run_clean_deliveries, 2),
     (quality.run_courier_scorecard, 1),
+    (kitchen.run_clean_order_lines, 2),
 ]
 
 
