@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import kitchen, quality
+from plateflow.plans import couriers, kitchen, quality
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -27,6 +27,7 @@ STAGING_JOBS = [
     (kitchen.run_clean_deliveries, 2),
     (quality.run_courier_scorecard, 1),
     (kitchen.run_clean_order_lines, 2),
+    (couriers.run_courier_payroll, 2),
 ]
 
 
