@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import couriers, kitchen, quality
+from plateflow.plans import couriers, kitchen, loyalty, quality
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -28,6 +28,7 @@ STAGING_JOBS = [
     (quality.run_courier_scorecard, 1),
     (kitchen.run_clean_order_lines, 2),
     (couriers.run_courier_payroll, 2),
+    (loyalty.run_customer_loyalty_summary, 1),
 ]
 
 
