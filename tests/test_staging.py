@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import couriers, kitchen, loyalty, quality
+from plateflow.plans import couriers, kitchen, loyalty, pricing, quality
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -29,6 +29,7 @@ STAGING_JOBS = [
     (kitchen.run_clean_order_lines, 2),
     (couriers.run_courier_payroll, 2),
     (loyalty.run_customer_loyalty_summary, 1),
+    (pricing.run_delivery_report, 1),
 ]
 
 
