@@ -30,6 +30,7 @@ STAGING_JOBS = [
     (couriers.run_courier_payroll, 2),
     (loyalty.run_customer_loyalty_summary, 1),
     (pricing.run_delivery_report, 1),
+    (couriers.run_courier_shifts, 2),
 ]
 
 
