@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import couriers, kitchen, loyalty, pricing, quality
+from plateflow.plans import couriers, estimates, kitchen, loyalty, pricing, quality
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -31,6 +31,7 @@ STAGING_JOBS = [
     (loyalty.run_customer_loyalty_summary, 1),
     (pricing.run_delivery_report, 1),
     (couriers.run_courier_shifts, 2),
+    (estimates.run_delivery_time_estimates, 1),
 ]
 
 
