@@ -32,6 +32,7 @@ STAGING_JOBS = [
     (pricing.run_delivery_report, 1),
     (couriers.run_courier_shifts, 2),
     (estimates.run_delivery_time_estimates, 1),
+    (estimates.run_demand_forecast, 1),
 ]
 
 
