@@ -33,6 +33,7 @@ STAGING_JOBS = [
     (couriers.run_courier_shifts, 2),
     (estimates.run_delivery_time_estimates, 1),
     (estimates.run_demand_forecast, 1),
+    (pricing.run_extend_catalogue, 2),
 ]
 
 
