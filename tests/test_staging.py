@@ -34,6 +34,7 @@ STAGING_JOBS = [
     (estimates.run_delivery_time_estimates, 1),
     (estimates.run_demand_forecast, 1),
     (pricing.run_extend_catalogue, 2),
+    (kitchen.run_line_exclusions, 1),
 ]
 
 
