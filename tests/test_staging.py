@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import couriers, estimates, kitchen, loyalty, pricing, quality
+from plateflow.plans import couriers, estimates, ingredients, kitchen, loyalty, pricing, quality
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -35,6 +35,7 @@ STAGING_JOBS = [
     (estimates.run_demand_forecast, 1),
     (pricing.run_extend_catalogue, 2),
     (kitchen.run_line_exclusions, 1),
+    (ingredients.run_line_ingredients, 2),
 ]
 
 
