@@ -36,6 +36,7 @@ STAGING_JOBS = [
     (pricing.run_extend_catalogue, 2),
     (kitchen.run_line_exclusions, 1),
     (ingredients.run_line_ingredients, 2),
+    (kitchen.run_line_extras, 1),
 ]
 
 
