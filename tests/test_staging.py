@@ -37,6 +37,7 @@ STAGING_JOBS = [
     (kitchen.run_line_exclusions, 1),
     (ingredients.run_line_ingredients, 2),
     (kitchen.run_line_extras, 1),
+    (ingredients.run_line_labels, 2),
 ]
 
 
