@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import couriers, estimates, ingredients, kitchen, loyalty, pricing, quality
+from plateflow.plans import couriers, estimates, ingredients, kitchen, loyalty, pricing, quality, ratings
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -38,6 +38,7 @@ STAGING_JOBS = [
     (ingredients.run_line_ingredients, 2),
     (kitchen.run_line_extras, 1),
     (ingredients.run_line_labels, 2),
+    (ratings.run_load_ratings, 1),
 ]
 
 
