@@ -39,6 +39,7 @@ STAGING_JOBS = [
     (kitchen.run_line_extras, 1),
     (ingredients.run_line_labels, 2),
     (ratings.run_load_ratings, 1),
+    (loyalty.run_membership_ledger, 2),
 ]
 
 
