@@ -40,6 +40,7 @@ STAGING_JOBS = [
     (ingredients.run_line_labels, 2),
     (ratings.run_load_ratings, 1),
     (loyalty.run_membership_ledger, 2),
+    (kitchen.run_number_order_lines, 2),
 ]
 
 
