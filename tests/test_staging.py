@@ -41,6 +41,7 @@ STAGING_JOBS = [
     (ratings.run_load_ratings, 1),
     (loyalty.run_membership_ledger, 2),
     (kitchen.run_number_order_lines, 2),
+    (quality.run_order_data_quality, 13),
 ]
 
 
