@@ -42,6 +42,7 @@ STAGING_JOBS = [
     (loyalty.run_membership_ledger, 2),
     (kitchen.run_number_order_lines, 2),
     (quality.run_order_data_quality, 13),
+    (kitchen.run_recipe_items_named, 2),
 ]
 
 
