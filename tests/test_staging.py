@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from plateflow.plans import couriers, estimates, ingredients, kitchen, loyalty, pricing, quality, ratings
+from plateflow.plans import couriers, estimates, ingredients, kitchen, ledger, loyalty, pricing, quality, ratings
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
 
@@ -43,6 +43,7 @@ STAGING_JOBS = [
     (kitchen.run_number_order_lines, 2),
     (quality.run_order_data_quality, 13),
     (kitchen.run_recipe_items_named, 2),
+    (ledger.run_order_ledger, 2),
 ]
 
 
