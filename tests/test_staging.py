@@ -44,6 +44,7 @@ STAGING_JOBS = [
     (quality.run_order_data_quality, 13),
     (kitchen.run_recipe_items_named, 2),
     (ledger.run_order_ledger, 2),
+    (ratings.run_reconciled_ratings, 1),
 ]
 
 
