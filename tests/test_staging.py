@@ -9,6 +9,7 @@ import pytest
 from plateflow.plans import couriers, estimates, ingredients, kitchen, ledger, loyalty, pricing, quality, ratings
 from plateflow.sources import SCHEMAS
 from plateflow.sources.staging import STAGING_CONF, staging_root
+from plateflow.streaming import jobs as streams
 
 ROWS = {
     "purchases": [("A", dt.date(2021, 1, 1), 1), ("A", dt.date(2021, 2, 1), 1)],
@@ -45,6 +46,7 @@ STAGING_JOBS = [
     (kitchen.run_recipe_items_named, 2),
     (ledger.run_order_ledger, 2),
     (ratings.run_reconciled_ratings, 1),
+    (streams.stream_clean_order_lines, 2),
 ]
 
 
