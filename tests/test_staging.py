@@ -47,6 +47,7 @@ STAGING_JOBS = [
     (ledger.run_order_ledger, 2),
     (ratings.run_reconciled_ratings, 1),
     (streams.stream_clean_order_lines, 2),
+    (streams.stream_courier_deliveries, 1),
 ]
 
 
