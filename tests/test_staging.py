@@ -48,6 +48,7 @@ STAGING_JOBS = [
     (ratings.run_reconciled_ratings, 1),
     (streams.stream_clean_order_lines, 2),
     (streams.stream_courier_deliveries, 1),
+    (streams.stream_daily_dish_sales, 2),
 ]
 
 
