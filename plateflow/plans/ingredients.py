@@ -73,6 +73,8 @@ def top_exclusion(lines: DataFrame, ingredients: DataFrame) -> DataFrame:
 
 
 COMBINATION = ["product_id", "exclusions", "extras"]
+#: Order lines that one task joins or counts.
+LINES_PER_TASK = 250_000
 
 
 def _combinations(numbered: DataFrame) -> DataFrame:
@@ -174,18 +176,31 @@ def line_ingredients(numbered: DataFrame, products: DataFrame, recipes: DataFram
     return _attach(numbered, combination_lists(numbered, products, recipes, ingredients, "ingredient_list"), "ingredient_list")
 
 
+def dish_lines(lines: DataFrame, lists: DataFrame, parts: int) -> DataFrame:
+    """order_id and ``item`` of each cleaned line whose combination has a list,
+    dealt into ``parts`` by combination. Most lines have one modifier or none,
+    and a few such combinations hold a large part of them: these are dealt on by
+    order, and their lists, whose number the catalogue bounds, go to every share."""
+    common = F.length(F.concat_ws("", "exclusions", "extras")) <= 2
+    dish = F.struct(*COMBINATION).alias("dish")
+    share = F.when(common, F.pmod(F.xxhash64("order_id"), F.lit(parts))).otherwise(0)
+    shares = F.when(common, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    dealt = lines.select("order_id", dish, share.cast("int").alias("share")).repartition(parts, "dish", "share")
+    side = lists.select(dish, F.explode(shares).alias("share"), "item").repartition(parts, "dish", "share")
+    return dealt.join(side, ["dish", "share"]).select("order_id", "item")
+
+
 def order_tickets(lines: DataFrame, products: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
     """What the kitchen works from: each order's dishes with their full
     ingredient lists, every multiple portion marked, and how many copies of
     each. Lines that differ only in how their modifiers are written are the
-    same dish. Lines are counted per order and combination before the lists
-    are attached, so no text is shuffled per line."""
+    same dish. The number of tasks grows with the lines, so that the memory of
+    one does not."""
     cleaned = clean_order_lines(lines)
-    counted = cleaned.groupBy("order_id", *COMBINATION).agg(F.count(F.lit(1)).alias("n"))
+    parts = max(1, -(-cleaned.count() // LINES_PER_TASK))
     lists = combination_lists(cleaned, products, recipes, ingredients, "item", every_multiple=True)
-    side = lists.select(*[F.col(c).alias(f"_{c}") for c in COMBINATION], "item")
-    on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COMBINATION]
-    return counted.join(side, on).groupBy("order_id", "item").agg(F.sum("n").alias("copies"))
+    named = dish_lines(cleaned, lists, parts).repartition(parts, "order_id")
+    return named.groupBy("order_id", "item").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def ingredient_usage(lines: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ingredient jobs against their DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from plateflow.plans import ingredients, ingredients_sql
 from tests.compare import assert_matches_sql
@@ -26,3 +27,11 @@ CASES = [
 def test_matches_sql(spark, duck_cache, folder, name, job, sql):
     base = data_dir(folder)
     assert_matches_sql(job(spark, base), duck_cache(base), sql)
+
+
+def test_lines_of_one_common_dish_are_dealt_to_many_tasks(spark):
+    lines = spark.range(4000).selectExpr("id AS order_id", "1L AS product_id", "CAST(null AS string) AS exclusions", "CAST(null AS string) AS extras")
+    lists = spark.createDataFrame([(1, None, None, "Pie: Ham")], "product_id bigint, exclusions string, extras string, item string")
+    named = ingredients.dish_lines(lines, lists, 16)
+    sizes = [r["count"] for r in named.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
