@@ -58,6 +58,13 @@ def test_default_warehouse_is_refused_on_a_cluster():
         require_shared(default, "yarn")
 
 
+def test_default_warehouse_gives_way_to_the_checkpoint_folder():
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    assert require_shared(default, "local-cluster[3,4,10240]", "hdfs://shared") == "hdfs://shared"
+    assert require_shared("file:/start/spark-warehouse", "yarn", "hdfs://shared", "/start") == "hdfs://shared"
+    assert require_shared("file:/set/warehouse", "yarn", "hdfs://shared", "/start") == "file:/set/warehouse"
+
+
 def test_sketches_count_small_and_large_groups(spark):
     from plateflow.operators import approx_distinct_by
     sizes = [1, 2, 5, 20, 500, 20_000]

@@ -1,4 +1,4 @@
-"""Jobs that stage tables run on a cluster that names only a checkpoint folder."""
+"""Jobs that stage tables run in sessions that name only a checkpoint folder."""
 
 import datetime as dt
 import os
@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from plateflow.plans import couriers, estimates, ingredients, kitchen, ledger, loyalty, pricing, quality, ratings
-from plateflow.sources import SCHEMAS
+from plateflow.sources import SCHEMAS, table_of
 from plateflow.sources.staging import STAGING_CONF, staging_root
 from plateflow.streaming import jobs as streams
 
@@ -76,3 +76,29 @@ def test_job_stages_beside_the_checkpoints(cluster, feeds, job, rows):
     checkpoints = os.path.dirname(cluster.sparkContext.getCheckpointDir().removeprefix("file:"))
     assert staging_root(cluster).removeprefix("file:").startswith(checkpoints)
     assert job(cluster, feeds).count() == rows
+
+
+#: Jobs and the table, or stream, that each stores.
+STORED = [
+    (quality.run_courier_scorecard, "courier_scorecard"),
+]
+
+
+@pytest.fixture
+def shared(spark, monkeypatch, tmp_path):
+    """The checkpoint folder of a session with several executors on one machine that keeps Spark's default warehouse."""
+    context, staging = spark.sparkContext, spark.conf.get(STAGING_CONF)
+    named = context.getConf().set("spark.checkpoint.dir", str(tmp_path))
+    monkeypatch.chdir(os.path.dirname(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")))
+    monkeypatch.setattr(context, "master", "local-cluster[3,4,10240]")
+    monkeypatch.setattr(context, "getConf", lambda: named)
+    spark.conf.set(STAGING_CONF, "")
+    yield tmp_path
+    spark.conf.set(STAGING_CONF, staging)
+
+
+@pytest.mark.parametrize("job, table", STORED)
+def test_job_stores_nothing_in_the_default_warehouse(spark, shared, feeds, job, table):
+    assert job(spark, feeds).count() > 0
+    stored = f"streams/{table}" if table.startswith("stream_") else table_of(feeds, table)
+    assert (shared / "plateflow" / stored).is_dir()
