@@ -81,6 +81,7 @@ def test_job_stages_beside_the_checkpoints(cluster, feeds, job, rows):
 #: Jobs and the table, or stream, that each stores.
 STORED = [
     (quality.run_courier_scorecard, "courier_scorecard"),
+    (kitchen.run_clean_order_lines, "clean_order_lines"),
 ]
 
 
