@@ -82,6 +82,7 @@ def test_job_stages_beside_the_checkpoints(cluster, feeds, job, rows):
 STORED = [
     (quality.run_courier_scorecard, "courier_scorecard"),
     (kitchen.run_clean_order_lines, "clean_order_lines"),
+    (couriers.run_courier_payroll, "unpaid_deliveries"),
 ]
 
 
