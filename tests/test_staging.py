@@ -83,6 +83,7 @@ STORED = [
     (quality.run_courier_scorecard, "courier_scorecard"),
     (kitchen.run_clean_order_lines, "clean_order_lines"),
     (couriers.run_courier_payroll, "unpaid_deliveries"),
+    (loyalty.run_customer_loyalty_summary, "customer_loyalty_summary"),
 ]
 
 
