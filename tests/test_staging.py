@@ -84,6 +84,7 @@ STORED = [
     (kitchen.run_clean_order_lines, "clean_order_lines"),
     (couriers.run_courier_payroll, "unpaid_deliveries"),
     (loyalty.run_customer_loyalty_summary, "customer_loyalty_summary"),
+    (pricing.run_delivery_report, "delivery_report"),
 ]
 
 
