@@ -85,6 +85,7 @@ STORED = [
     (couriers.run_courier_payroll, "unpaid_deliveries"),
     (loyalty.run_customer_loyalty_summary, "customer_loyalty_summary"),
     (pricing.run_delivery_report, "delivery_report"),
+    (couriers.run_courier_shifts, "courier_pickups"),
 ]
 
 
