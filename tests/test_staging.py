@@ -86,6 +86,7 @@ STORED = [
     (loyalty.run_customer_loyalty_summary, "customer_loyalty_summary"),
     (pricing.run_delivery_report, "delivery_report"),
     (couriers.run_courier_shifts, "courier_pickups"),
+    (estimates.run_delivery_time_estimates, "delivery_time_model"),
 ]
 
 
