@@ -87,6 +87,7 @@ STORED = [
     (pricing.run_delivery_report, "delivery_report"),
     (couriers.run_courier_shifts, "courier_pickups"),
     (estimates.run_delivery_time_estimates, "delivery_time_model"),
+    (estimates.run_demand_forecast, "demand_model"),
 ]
 
 
