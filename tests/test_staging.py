@@ -88,6 +88,7 @@ STORED = [
     (couriers.run_courier_shifts, "courier_pickups"),
     (estimates.run_delivery_time_estimates, "delivery_time_model"),
     (estimates.run_demand_forecast, "demand_model"),
+    (pricing.run_extend_catalogue, "products"),
 ]
 
 
