@@ -89,6 +89,7 @@ STORED = [
     (estimates.run_delivery_time_estimates, "delivery_time_model"),
     (estimates.run_demand_forecast, "demand_model"),
     (pricing.run_extend_catalogue, "products"),
+    (kitchen.run_line_exclusions, "line_exclusions"),
 ]
 
 
