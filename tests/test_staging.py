@@ -90,6 +90,7 @@ STORED = [
     (estimates.run_demand_forecast, "demand_model"),
     (pricing.run_extend_catalogue, "products"),
     (kitchen.run_line_exclusions, "line_exclusions"),
+    (ingredients.run_line_ingredients, "line_ingredients_ranged"),
 ]
 
 
