@@ -91,6 +91,7 @@ STORED = [
     (pricing.run_extend_catalogue, "products"),
     (kitchen.run_line_exclusions, "line_exclusions"),
     (ingredients.run_line_ingredients, "line_ingredients_ranged"),
+    (kitchen.run_line_extras, "line_extras"),
 ]
 
 
