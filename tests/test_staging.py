@@ -92,6 +92,7 @@ STORED = [
     (kitchen.run_line_exclusions, "line_exclusions"),
     (ingredients.run_line_ingredients, "line_ingredients_ranged"),
     (kitchen.run_line_extras, "line_extras"),
+    (ingredients.run_line_labels, "line_labels_ranged"),
 ]
 
 
