@@ -93,6 +93,7 @@ STORED = [
     (ingredients.run_line_ingredients, "line_ingredients_ranged"),
     (kitchen.run_line_extras, "line_extras"),
     (ingredients.run_line_labels, "line_labels_ranged"),
+    (ratings.run_load_ratings, "ratings"),
 ]
 
 
