@@ -94,6 +94,7 @@ STORED = [
     (kitchen.run_line_extras, "line_extras"),
     (ingredients.run_line_labels, "line_labels_ranged"),
     (ratings.run_load_ratings, "ratings"),
+    (loyalty.run_membership_ledger, "membership_ledger"),
 ]
 
 
