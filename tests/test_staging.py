@@ -95,6 +95,7 @@ STORED = [
     (ingredients.run_line_labels, "line_labels_ranged"),
     (ratings.run_load_ratings, "ratings"),
     (loyalty.run_membership_ledger, "membership_ledger"),
+    (kitchen.run_number_order_lines, "number_order_lines"),
 ]
 
 
