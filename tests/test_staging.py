@@ -96,6 +96,7 @@ STORED = [
     (ratings.run_load_ratings, "ratings"),
     (loyalty.run_membership_ledger, "membership_ledger"),
     (kitchen.run_number_order_lines, "number_order_lines"),
+    (quality.run_order_data_quality, "order_data_quality"),
 ]
 
 
