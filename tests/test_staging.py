@@ -97,6 +97,7 @@ STORED = [
     (loyalty.run_membership_ledger, "membership_ledger"),
     (kitchen.run_number_order_lines, "number_order_lines"),
     (quality.run_order_data_quality, "order_data_quality"),
+    (kitchen.run_recipe_items_named, "recipe_items_named"),
 ]
 
 
