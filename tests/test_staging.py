@@ -98,6 +98,7 @@ STORED = [
     (kitchen.run_number_order_lines, "number_order_lines"),
     (quality.run_order_data_quality, "order_data_quality"),
     (kitchen.run_recipe_items_named, "recipe_items_named"),
+    (ledger.run_order_ledger, "order_ledger"),
 ]
 
 
