@@ -99,6 +99,7 @@ STORED = [
     (quality.run_order_data_quality, "order_data_quality"),
     (kitchen.run_recipe_items_named, "recipe_items_named"),
     (ledger.run_order_ledger, "order_ledger"),
+    (ratings.run_reconciled_ratings, "ratings_set_aside"),
 ]
 
 
