@@ -100,6 +100,7 @@ STORED = [
     (kitchen.run_recipe_items_named, "recipe_items_named"),
     (ledger.run_order_ledger, "order_ledger"),
     (ratings.run_reconciled_ratings, "ratings_set_aside"),
+    (streams.stream_clean_order_lines, "stream_clean_order_lines"),
 ]
 
 
