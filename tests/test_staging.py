@@ -101,6 +101,7 @@ STORED = [
     (ledger.run_order_ledger, "order_ledger"),
     (ratings.run_reconciled_ratings, "ratings_set_aside"),
     (streams.stream_clean_order_lines, "stream_clean_order_lines"),
+    (streams.stream_courier_deliveries, "stream_courier_deliveries"),
 ]
 
 
