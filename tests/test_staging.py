@@ -102,6 +102,7 @@ STORED = [
     (ratings.run_reconciled_ratings, "ratings_set_aside"),
     (streams.stream_clean_order_lines, "stream_clean_order_lines"),
     (streams.stream_courier_deliveries, "stream_courier_deliveries"),
+    (streams.stream_daily_dish_sales, "stream_daily_dish_sales"),
 ]
 
 
