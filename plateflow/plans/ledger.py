@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions import QUANTITY_TYPE, parse_id_list
+from plateflow.plans.ingredients import LINES_PER_TASK
 from plateflow.plans.kitchen import clean_deliveries, clean_order_lines
 from plateflow.plans.pricing import EXTRA_FEE, unit_price
 from plateflow.sources import Feeds, stage_table, table_of
@@ -35,6 +36,19 @@ def _extras_fees(lines: DataFrame, fees: DataFrame) -> DataFrame:
     return each.join(fees.select("ingredient_id", "fee"), "ingredient_id").groupBy("priced_extras").agg(F.sum("fee").alias("fees"))
 
 
+def with_fees(lines: DataFrame, text_fees: DataFrame, parts: int) -> DataFrame:
+    """``lines`` with the ``fees`` of their extras, dealt into ``parts`` by extras.
+    Most lines have one extra or none: these are dealt on by order, and the fees
+    of single extras, whose number the catalogue bounds, go to every share."""
+    few = F.coalesce(F.length("extras"), F.lit(0)) <= 2
+    share = F.when(few, F.pmod(F.xxhash64("order_id"), F.lit(parts))).otherwise(0)
+    shares = F.when(F.length("priced_extras") <= 2, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    dealt = lines.withColumn("share", share.cast("int")).repartition(parts, "extras", "share")
+    side = text_fees.select("priced_extras", F.explode(shares).alias("priced_share"), "fees").repartition(parts, "priced_extras", "priced_share")
+    on = (F.col("extras") == F.col("priced_extras")) & (F.col("share") == F.col("priced_share"))
+    return dealt.join(side, on, "left").drop("share", "priced_extras", "priced_share")
+
+
 def _paid(distance: Column, rate: str) -> Column:
     """Exact pay for a distance; null beyond 18 digits, which only a broken feed has."""
     return distance.try_cast(QUANTITY_TYPE) * F.lit(rate).cast("decimal(10,4)")
@@ -48,10 +62,11 @@ def order_ledger(lines: DataFrame, deliveries: DataFrame, prices: DataFrame, fee
     ingredient (ingredient_id, fee). What has no price or fee adds 0, and extras
     of a product without a price are free. An order without a delivery row is
     open. Pay and margin are null unless it was delivered over a known distance.
+    The number of tasks grows with the lines, so that the memory of one does not.
     """
     cleaned = clean_order_lines(lines)
-    priced = (cleaned.join(prices.select("product_id", "price"), "product_id", "left")
-              .join(_extras_fees(cleaned, fees), F.col("extras") == F.col("priced_extras"), "left"))
+    parts = max(1, -(-cleaned.count() // LINES_PER_TASK))
+    priced = with_fees(cleaned.join(prices.select("product_id", "price"), "product_id", "left"), _extras_fees(cleaned, fees), parts)
     extras = F.when(F.col("price").isNotNull(), F.coalesce("fees", F.lit(0))).otherwise(0)
     orders = priced.groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"), F.count("product_id").alias("units"),

@@ -57,3 +57,12 @@ def test_tickets_hold_every_listed_line(spark):
     base = data_dir("sf0.01")
     copies = ingredients.run_order_tickets(spark, base).agg(F.sum("copies")).first()[0]
     assert copies == ingredients.run_line_ingredients(spark, base).count()
+
+
+def test_lines_without_extras_are_dealt_to_many_tasks(spark):
+    lines = spark.range(4000).selectExpr("id AS order_id", "CASE WHEN id % 2 = 0 THEN '4' END AS extras")
+    fees = spark.createDataFrame([("4", 3)], "priced_extras string, fees bigint")
+    priced = ledger.with_fees(lines, fees, 16)
+    sizes = [r["count"] for r in priced.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1500
+    assert priced.agg(F.count("fees"), F.sum("fees")).first() == (2000, 6000)
